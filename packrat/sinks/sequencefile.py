@@ -20,6 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from packrat.fs import HadoopFs, base_name, parent_of
 
@@ -87,7 +88,7 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
     spark = df.sparkSession
     fs = HadoopFs(spark)
     written = f"{staging}/parts"
-    rows = (df.repartitionById(total, part_col)
+    rows = (df.repartitionById(total, F.col(part_col).cast("int"))
             .sortWithinPartitions(key_col)
             .select(key_col, value_col))
     rows.rdd.map(_checked_pair).saveAsNewAPIHadoopFile(
