@@ -1,6 +1,7 @@
 """Column expressions used across packrat: path rules, POSIX rewrite, digests, UTC times."""
 
 from packrat.functions.paths import (
+    COPYING_SUFFIX,
     date_folder_date,
     date_folder_prefix,
     file_extension,

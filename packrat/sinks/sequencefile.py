@@ -52,13 +52,17 @@ def _checked_pair(row):
 
 
 def write_archives(df: DataFrame, part_col: str, layouts: list[ArchiveLayout],
-                   key_col: str = "path", value_col: str = "content") -> list[str]:
+                   key_col: str = "path", value_col: str = "content",
+                   sort_cols: list | None = None, first_per_key: bool = False) -> list[str]:
     """Write archives whose output files are Spark partitions ``0 .. total-1``.
 
     ``part_col`` holds each row's global output-file index: output file ``j``
     of ``layouts[i]`` is index ``sum(n_files of layouts[:i]) + j``. Rows are
-    sorted by key inside each output file. Returns the archive URIs.
-    Fails before writing anything if a target exists.
+    sorted by key inside each output file (or by ``sort_cols``). With
+    ``first_per_key``, only the first record of each run of equal keys is
+    written, so sorting ties by preference de-duplicates without a second
+    shuffle. Returns the archive URIs. Fails before writing anything if a
+    target exists.
     """
     if not layouts:
         return []
@@ -76,7 +80,8 @@ def write_archives(df: DataFrame, part_col: str, layouts: list[ArchiveLayout],
 
     staging = f"{parent_of(uris[0])}/_packrat-staging-{uuid.uuid4().hex}"
     try:
-        _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value_col)
+        _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value_col,
+                         sort_cols or [key_col], first_per_key)
     finally:
         # The staging folder was made by this call; it is hidden either way.
         if fs.exists(staging):
@@ -84,14 +89,26 @@ def write_archives(df: DataFrame, part_col: str, layouts: list[ArchiveLayout],
     return uris
 
 
-def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value_col):
+def _first_of_each_key(records):
+    previous = object()
+    for key, value in records:
+        if key != previous:
+            yield key, value
+        previous = key
+
+
+def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value_col, sort_cols,
+                     first_per_key):
     spark = df.sparkSession
     fs = HadoopFs(spark)
     written = f"{staging}/parts"
     rows = (df.repartitionById(total, F.col(part_col).cast("int"))
-            .sortWithinPartitions(key_col)
+            .sortWithinPartitions(*sort_cols)
             .select(key_col, value_col))
-    rows.rdd.map(_checked_pair).saveAsNewAPIHadoopFile(
+    pairs = rows.rdd.map(_checked_pair)
+    if first_per_key:
+        pairs = pairs.mapPartitions(_first_of_each_key, preservesPartitioning=True)
+    pairs.saveAsNewAPIHadoopFile(
         written, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS)
 
     present = {base_name(f.path) for f in fs.list_dir(written)}
