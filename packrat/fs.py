@@ -57,6 +57,10 @@ class HadoopFs:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise IOError(f"cannot rename {src} to {dst}")
 
+    def set_mtime(self, uri: str, mtime_ms: int) -> None:
+        """Set a file's modification time (milliseconds since the epoch)."""
+        self._fs(uri).setTimes(self._path(uri), int(mtime_ms), -1)
+
     def status(self, uri: str) -> FileInfo:
         st = self._fs(uri).getFileStatus(self._path(uri))
         return FileInfo(str(st.getPath().toString()), int(st.getLen()),

@@ -43,7 +43,9 @@ def merge_archives(records: DataFrame, out: str) -> str:
     return pack_frame(records.select("path", "content"), out, num_parts=1)
 
 
-NEWEST_FIRST = [F.col("packed_at").desc(), F.col("archive").desc(), F.col("file_no").desc(), F.col("pos").desc()]
+def newest_first() -> list[Column]:
+    """Sort order putting the newest archived version of a key first."""
+    return [F.col("packed_at").desc(), F.col("archive").desc(), F.col("file_no").desc(), F.col("pos").desc()]
 
 
 def compact_by_folder(records: DataFrame, out_root: str, folder: Column) -> dict[str, str]:
@@ -58,7 +60,7 @@ def compact_by_folder(records: DataFrame, out_root: str, folder: Column) -> dict
     plans = [ArchivePlan(f, f"{out_root.rstrip('/')}/{f}", 1) for f in folders]
     placed = assign_parts(rows, "_folder", plans)
     uris = write_archives(placed, "_part", [ArchiveLayout(p.uri, p.n_files) for p in plans],
-                          sort_cols=[F.col("path")] + NEWEST_FIRST, first_per_key=True)
+                          sort_cols=[F.col("path")] + newest_first(), first_per_key=True)
     return dict(zip(folders, uris))
 
 

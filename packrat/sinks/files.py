@@ -47,7 +47,7 @@ def _file_writer(staging: str):
                 if parent not in made:
                     filesystem.create_dir(parent, recursive=True)
                     made.add(parent)
-                with filesystem.open_output_stream(target) as out:
+                with filesystem.open_output_stream(target, compression=None) as out:
                     out.write(bytes(body))
             yield pdf.loc[keep, ["folder", "rel_path", "n_bytes", "sha256"]]
     return write
