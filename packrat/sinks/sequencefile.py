@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packrat.fs import HadoopFs, base_name, parent_of
+from packrat.fs import HadoopFs, base_name, parallel, parent_of
 
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 BYTES_CLASS = "org.apache.hadoop.io.BytesWritable"
@@ -68,12 +68,12 @@ def write_archives(df: DataFrame, part_col: str, layouts: list[ArchiveLayout],
         return []
     spark = df.sparkSession
     fs = HadoopFs(spark)
-    uris = [fs.qualify(l.uri) for l in layouts]
+    uris = parallel(fs.qualify, [l.uri for l in layouts])
     if len(set(uris)) != len(uris):
         raise ValueError("two archives share one target folder")
-    for uri in uris:
-        if fs.exists(uri):
-            raise FileExistsError(f"output folder already exists: {uri}")
+    taken = [u for u, there in zip(uris, parallel(fs.exists, uris)) if there]
+    if taken:
+        raise FileExistsError(f"output folder already exists: {taken[0]}")
     total = sum(l.n_files for l in layouts)
     if min(l.n_files for l in layouts) < 1:
         raise ValueError("every archive needs at least one output file")
@@ -111,7 +111,7 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
     pairs.saveAsNewAPIHadoopFile(
         written, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS)
 
-    present = {base_name(f.path) for f in fs.list_dir(written)}
+    present = set(fs.list_names(written))
     missing = [i for i in range(total) if part_name(i) not in present]
     filler = f"{staging}/empty"
     if missing:
@@ -121,19 +121,23 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
             filler, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS)
     filler_of = {idx: f"{filler}/{part_name(k)}" for k, idx in enumerate(missing)}
 
-    offset = 0
-    for i, (layout, uri) in enumerate(zip(layouts, uris)):
+    starts, offset = [], 0
+    for layout in layouts:
+        starts.append(offset)
+        offset += layout.n_files
+
+    def place(i: int) -> None:
+        layout, uri = layouts[i], uris[i]
         assembled = f"{staging}/archive-{i}"
         fs.mkdirs(assembled)
         for j in range(layout.n_files):
-            idx = offset + j
-            src = filler_of.get(idx, f"{written}/{part_name(idx)}")
-            fs.rename(src, f"{assembled}/{part_name(j)}")
+            idx = starts[i] + j
+            fs.move(filler_of.get(idx, f"{written}/{part_name(idx)}"), f"{assembled}/{part_name(j)}")
         fs.touch(f"{assembled}/{SUCCESS}")
         fs.mkdirs(parent_of(uri))
         fs.rename(assembled, uri)
-        offset += layout.n_files
 
+    parallel(place, range(len(layouts)))
 
 _PART_NUMBER = re.compile(r"(\d+)$")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from packrat.fs import HadoopFs, base_name
+from packrat.fs import HadoopFs, base_name, glob_escape, parallel
 from packrat.sinks.sequencefile import BYTES_CLASS, SUCCESS, TEXT_CLASS, part_number
 
 SEQUENCEFILE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
@@ -58,13 +58,29 @@ def find_archives(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_archives(spark: SparkSession, archives: list[str], require_success: bool = True) -> DataFrame:
-    """All records of the given archive folders: ``archive, file_no, pos, path, content``."""
+    """All records of the given archive folders: ``archive, file_no, pos, path, content``.
+
+    Output files are listed by one Spark listing over all folders (hidden
+    names such as ``_SUCCESS`` and checksum files are skipped there).
+    """
     fs = HadoopFs(spark)
+    archives = parallel(fs.qualify, archives)
+    if require_success:
+        complete = parallel(lambda a: fs.exists(f"{a}/{SUCCESS}"), archives)
+        missing = [a for a, ok in zip(archives, complete) if not ok]
+        if missing:
+            raise FileNotFoundError(f"not a complete archive (no {SUCCESS}): {missing[0]}")
+    if not archives:
+        return read_sequencefiles(spark, [])
+    listed = (spark.read.format("binaryFile").load([glob_escape(a) for a in archives])
+              .select("path").collect())
+    owner = {a: a for a in archives}
     files = []
-    for archive in archives:
-        if require_success and not fs.exists(f"{archive.rstrip('/')}/{SUCCESS}"):
-            raise FileNotFoundError(f"not a complete archive (no {SUCCESS}): {archive}")
-        files.extend(archive_files(spark, archive))
+    for r in listed:
+        folder, name = r.path.rsplit("/", 1)
+        if folder in owner and not _hidden(name):
+            files.append((folder, r.path, part_number(name)))
+    files.sort(key=lambda f: (f[0], base_name(f[1])))
     return read_sequencefiles(spark, files)
 
 
