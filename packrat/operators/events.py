@@ -197,7 +197,7 @@ def event_landed_reconcile(events: DataFrame, landed: DataFrame) -> DataFrame:
     """Visible paths of the replayed listing against the whole-file scan."""
     replayed = (final_listing(dedupe_events(events)).where(is_visible("path"))
                 .select("path", F.col("length").alias("event_length"), F.lit(True).alias("_e")))
-    scanned = (landed.select("path", "length").where(is_visible("path")).dropDuplicates(["path"])
+    scanned = (landed.select("path", "length").where(is_visible("path")).distinct()
                .select("path", F.col("length").alias("scan_length"), F.lit(True).alias("_s")))
     status = (F.when(F.col("_e") & F.col("_s"), F.lit("both"))
               .when(F.col("_e"), F.lit("events_only")).otherwise(F.lit("scan_only")))

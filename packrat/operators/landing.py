@@ -80,7 +80,7 @@ def modified_since(landed: DataFrame, cutoff: str | datetime) -> DataFrame:
     return (landed.select("path", "modification_time", "length")
             .where(F.col("modification_time") >= F.lit(as_utc(cutoff)))
             .where(is_visible("path"))
-            .dropDuplicates(["path"]))
+            .distinct())
 
 
 def as_utc(moment: str | datetime) -> datetime:
@@ -200,7 +200,7 @@ def identical_bodies(landed: DataFrame) -> DataFrame:
     """
     files = (landed.where(is_visible("path"))
              .select("path", sha256_hex("content").alias("sha256"), n_bytes("content").alias("n_bytes"))
-             .dropDuplicates(["path"]))
+             .distinct())
     return (files.groupBy("sha256", "n_bytes")
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.countDistinct(landing_dir("path")).alias("n_dirs"),

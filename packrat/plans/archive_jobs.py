@@ -33,9 +33,14 @@ def landing_relative(path) -> Column:
     return F.regexp_extract(p, r"/landing/(.*)$", 1)
 
 
-def write_table_archive(pairs: DataFrame, out: str) -> str:
-    """Write ``path, content`` rows straight from a table as a one-file archive."""
-    return pack_frame(pairs.select("path", "content"), out, num_parts=1)
+def write_table_archive(pairs: DataFrame, out: str, copies_share_keys: bool = False) -> str:
+    """Write ``path, content`` rows straight from a table as a one-file archive.
+
+    With ``copies_share_keys`` (rows with equal paths are copies) each path is
+    written once; the writer drops the repeats after its sort, so this costs
+    no extra shuffle of the bodies.
+    """
+    return pack_frame(pairs.select("path", "content"), out, num_parts=1, first_per_key=copies_share_keys)
 
 
 def merge_archives(records: DataFrame, out: str) -> str:

@@ -18,15 +18,16 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def visible_files(landed: DataFrame, *columns: str) -> DataFrame:
     """Distinct visible landed files with the requested columns (``path`` always first).
 
-    Rows sharing a path are copies, so one row per path is kept. The projection
-    comes first, so bodies are never shuffled unless ``content`` is requested;
-    the de-duplication is a hash aggregate with map-side combine, which keeps
-    a heavily repeated path from landing on one task.
+    Rows sharing a path are copies, so ``distinct`` over the projected columns
+    keeps one row per path. The projection comes first, so bodies are never
+    shuffled unless ``content`` is requested; the de-duplication is a hash
+    aggregate keyed by all columns (no buffers) with map-side combine, which
+    keeps a heavily repeated path from landing on one task.
     """
     cols = ["path"] + [c for c in columns if c != "path"]
     return (landed.select(*cols)
             .where(is_visible("path"))
-            .dropDuplicates(["path"]))
+            .distinct())
 
 
 def with_dir(df: DataFrame, path_col: str = "path", name: str = "dir") -> DataFrame:
@@ -40,4 +41,4 @@ def landed_digests(landed: DataFrame) -> DataFrame:
     return (landed.where(is_visible("path"))
             .select("path", "length", n_bytes("content").alias("n_bytes"),
                     sha256_hex("content").alias("sha256"))
-            .dropDuplicates(["path"]))
+            .distinct())
