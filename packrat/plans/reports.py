@@ -132,6 +132,10 @@ def latest_archived_version(spark: SparkSession, folder: str) -> DataFrame:
     return A.latest_versions(_t(spark, folder, "archive_records"))
 
 
+def archive_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    return A.archive_key_index(_t(spark, folder, "archive_records"))
+
+
 def archive_diff(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_diff(_t(spark, folder, "landed_files"), _t(spark, folder, "archive_records"))
 

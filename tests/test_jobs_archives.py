@@ -167,6 +167,8 @@ ARCHIVE_CASES = [
      A.UNSORTED_ARCHIVE_FILES_SQL),
     ("latest_archived_version", lambda s, d: A.latest_versions(load_table(s, d, "archive_records")),
      A.LATEST_VERSIONS_SQL),
+    ("archive_key_index", lambda s, d: A.archive_key_index(load_table(s, d, "archive_records")),
+     A.ARCHIVE_KEY_INDEX_SQL),
     ("archive_diff", lambda s, d: A.archive_diff(load_table(s, d, "landed_files"),
                                                  load_table(s, d, "archive_records")), A.ARCHIVE_DIFF_SQL),
     ("report_diff", lambda s, d: A.report_diff(load_table(s, d, "landed_files"),
