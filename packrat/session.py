@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder URI under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Spark lists many explicit paths with a job of min(paths, this) tasks; its
+# default (10000) starts one task per path for a few thousand paths.
+LISTING_PARALLELISM = 256
+
+
+@contextmanager
+def listing_parallelism(spark: SparkSession, tasks: int = LISTING_PARALLELISM):
+    """Cap the tasks that list explicit paths while the block runs; restore the setting after."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(tasks))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

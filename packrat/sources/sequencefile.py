@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from packrat.fs import HadoopFs, base_name, glob_escape, parallel
+from packrat.session import listing_parallelism
 from packrat.sinks.sequencefile import BYTES_CLASS, SUCCESS, TEXT_CLASS, part_number
 
 SEQUENCEFILE_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
@@ -72,8 +73,9 @@ def read_archives(spark: SparkSession, archives: list[str], require_success: boo
             raise FileNotFoundError(f"not a complete archive (no {SUCCESS}): {missing[0]}")
     if not archives:
         return read_sequencefiles(spark, [])
-    listed = (spark.read.format("binaryFile").load([glob_escape(a) for a in archives])
-              .select("path").collect())
+    with listing_parallelism(spark):
+        listed = (spark.read.format("binaryFile").load([glob_escape(a) for a in archives])
+                  .select("path").collect())
     owner = {a: a for a in archives}
     files = []
     for r in listed:
@@ -104,4 +106,5 @@ def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | No
         for pos, (key, value) in enumerate(records):
             yield archive, file_no, pos, key, bytes(value)
 
-    return spark.createDataFrame(rdd.mapPartitionsWithIndex(number), RECORD_SCHEMA)
+    # Rows come from Hadoop's reader with known types; skip per-row schema checks.
+    return spark.createDataFrame(rdd.mapPartitionsWithIndex(number), RECORD_SCHEMA, verifySchema=False)

@@ -25,6 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from packrat.fs import HadoopFs
 from packrat.functions import hidden_reason
 from packrat.plans.pack import pack_frame
+from packrat.session import LISTING_PARALLELISM, listing_parallelism
 from packrat.sources.whole_files import read_whole_files
 
 BINARY_FILE_SCHEMA = StructType([
@@ -77,8 +78,13 @@ def _pack_batch(root: str, out_root: str):
 
 
 def run_landing_pack_stream(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None):
-    """Pack every file that appeared in ``landing_root`` since the last run; returns when drained."""
+                            max_files_per_trigger: int | None = None,
+                            listing_tasks: int = LISTING_PARALLELISM):
+    """Pack every file that appeared in ``landing_root`` since the last run; returns when drained.
+
+    ``listing_tasks`` caps the tasks Spark uses to list a batch's files while
+    this query runs; the session's own setting is restored afterwards.
+    """
     fs = HadoopFs(spark)
     root = fs.qualify(landing_root)
     out_root = fs.qualify(out_root) if fs.exists(out_root) else out_root.rstrip("/")
@@ -86,10 +92,11 @@ def run_landing_pack_stream(spark: SparkSession, landing_root: str, out_root: st
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.load(root).writeStream
-             .foreachBatch(_pack_batch(root, out_root))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    with listing_parallelism(spark, listing_tasks):
+        query = (reader.load(root).writeStream
+                 .foreachBatch(_pack_batch(root, out_root))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
     return query
