@@ -15,7 +15,8 @@ lookup over the (few) rename-source paths until nothing changes; the number
 of rounds is the longest chain of renames feeding renames, usually one. The
 final state of every path is then an ordinary aggregate: the newest
 set/remove touch and the newest CLOSE, combined map-side, so a busy path
-never sits on one task.
+never sits on one task; the as-of lookup is a segmented scan over event-id
+chunks for the same reason.
 """
 
 from __future__ import annotations
@@ -95,6 +96,37 @@ def _touches(events: DataFrame) -> DataFrame:
 _EFFECTIVE_SCHEMA = "event_id bigint, in_len bigint"
 
 
+# Event ids per chunk of the segmented scan: a path's touches are summarized per
+# chunk, so no window ever holds more than this many events of one path.
+SCAN_CHUNK = 1 << 16
+
+
+def _state_before(rows: DataFrame) -> DataFrame:
+    """For each touch, the path's newest set/in/remove and newest CLOSE before it.
+
+    A segmented scan: touches are summarized per (path, event-id chunk); a
+    window over each path's chunk summaries gives what came before each
+    chunk, and a window inside the chunk adds what came before the touch.
+    A path holding a large share of all events is spread over many chunks.
+    """
+    sr_of = F.when(F.col("kind").isin("set", "in", "remove"), F.struct("event_id", "sub", "kind", "len"))
+    cl_of = F.when(F.col("kind") == "close", F.struct("event_id", "sub", "len"))
+    chunked = rows.withColumn("_chunk", F.floor(F.col("event_id") / F.lit(SCAN_CHUNK)))
+    summary = (chunked.groupBy("path", "_chunk")
+               .agg(F.max(sr_of).alias("_c_sr"), F.max(cl_of).alias("_c_cl")))
+    earlier_chunks = (Window.partitionBy("path").orderBy("_chunk")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = summary.select("path", "_chunk",
+                            F.max("_c_sr").over(earlier_chunks).alias("_p_sr"),
+                            F.max("_c_cl").over(earlier_chunks).alias("_p_cl"))
+    earlier_in_chunk = (Window.partitionBy("path", "_chunk").orderBy("event_id", "sub")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    return (chunked.join(prefix, ["path", "_chunk"])
+            .select("*", F.greatest(F.max(sr_of).over(earlier_in_chunk), F.col("_p_sr")).alias("sr"),
+                    F.greatest(F.max(cl_of).over(earlier_in_chunk), F.col("_p_cl")).alias("cl"))
+            .drop("_chunk", "_p_sr", "_p_cl"))
+
+
 def _rename_outcomes(on_sources: DataFrame, effective: DataFrame) -> DataFrame:
     """For every rename leaving a source path: did the source exist, and with which length?"""
     ins = (on_sources.where(F.col("kind") == "in")
@@ -104,13 +136,7 @@ def _rename_outcomes(on_sources: DataFrame, effective: DataFrame) -> DataFrame:
            .withColumn("len", F.col("in_len"))
            .drop("in_len", "_eff"))
     rows = on_sources.where(F.col("kind") != "in").unionByName(ins)
-    before = (Window.partitionBy("path").orderBy("event_id", "sub")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    sr = F.last(F.when(F.col("kind").isin("set", "in", "remove"),
-                       F.struct("event_id", "sub", "kind", "len")), ignorenulls=True).over(before)
-    cl = F.last(F.when(F.col("kind") == "close", F.struct("event_id", "sub", "len")),
-                ignorenulls=True).over(before)
-    state = rows.select("event_id", "kind", "rename", sr.alias("sr"), cl.alias("cl"))
+    state = _state_before(rows).select("event_id", "kind", "rename", "sr", "cl")
     newer_close = F.col("cl").isNotNull() & (
         F.struct("cl.event_id", "cl.sub") > F.struct("sr.event_id", "sr.sub"))
     return (state.where(F.col("rename") & F.col("sr.kind").isin("set", "in"))

@@ -111,3 +111,15 @@ def test_replay_with_rename_chains(spark, seed):
     expect = brute_replay(brute_dedupe(dicts).values())
     got = {r.path: [r.length, r.last_event_id, r.last_event_time] for r in E.replay_file_events(df).collect()}
     assert got == {p: v[:3] for p, v in expect.items()}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_replay_across_scan_chunks(spark, monkeypatch, seed):
+    monkeypatch.setattr(E, "SCAN_CHUNK", 5)
+    rows = _made_up_events(100 + seed, n_paths=3, n_events=90)
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(
+        E.EVENT_COLUMNS, ["bigint", "string", "string", "string", "bigint", "timestamp", "timestamp"])))
+    dicts = [dict(zip(E.EVENT_COLUMNS, r)) for r in rows]
+    expect = brute_replay(brute_dedupe(dicts).values())
+    got = {r.path: [r.length, r.last_event_id, r.last_event_time] for r in E.replay_file_events(df).collect()}
+    assert got == {p: v[:3] for p, v in expect.items()}
