@@ -53,16 +53,23 @@ def newest_first() -> list[Column]:
     return [F.col("packed_at").desc(), F.col("archive").desc(), F.col("file_no").desc(), F.col("pos").desc()]
 
 
-def compact_by_folder(records: DataFrame, out_root: str, folder: Column) -> dict[str, str]:
+def compact_by_folder(records: DataFrame, out_root: str, folder: Column,
+                      target_bytes: int | None = None) -> dict[str, str]:
     """One new sorted archive per folder with only the newest record of every key.
 
     Records are routed to their folder's output file, sorted there by key
     and then newest first, and the writer keeps the first record of each
-    key: the de-duplication rides on the pack's single shuffle.
+    key: the de-duplication rides on the pack's single shuffle. Each archive
+    has one output file, or with ``target_bytes`` one per that many bytes,
+    range-partitioned so the files stay in key order across each other.
     """
     rows = records.select("path", "content", "archive", "packed_at", "file_no", "pos", folder.alias("_folder"))
-    folders = sorted(r[0] for r in rows.select("_folder").distinct().collect() if r[0] is not None)
-    plans = [ArchivePlan(f, f"{out_root.rstrip('/')}/{f}", 1) for f in folders]
+    sizes = {r[0]: r[1] or 0 for r in rows.groupBy("_folder")
+             .agg(F.sum(F.length("content")).alias("b")).collect() if r[0] is not None}
+    folders = sorted(sizes)
+    plans = [ArchivePlan(f, f"{out_root.rstrip('/')}/{f}",
+                         part_count(sizes[f], target_bytes) if target_bytes else 1, True)
+             for f in folders]
     placed = assign_parts(rows, "_folder", plans)
     uris = write_archives(placed, "_part", [ArchiveLayout(p.uri, p.n_files) for p in plans],
                           sort_cols=[F.col("path")] + newest_first(), first_per_key=True)
@@ -115,12 +122,16 @@ def pack_per_source_dir(spark: SparkSession, landing_root: str, registry: DataFr
     return {p.group: (u, p.n_files) for p, u in zip(plans, uris)}
 
 
-def pack_daily_folders(spark: SparkSession, landing_root: str, out_root: str) -> DataFrame:
+def pack_daily_folders(spark: SparkSession, landing_root: str, out_root: str,
+                       target_bytes: int | None = None) -> DataFrame:
     """Pack each date folder (``yyyy/mm/dd`` or ``dt=yyyy-mm-dd``) of each landing folder separately.
 
     Files of a date folder at any depth below it go into the archive
     ``<out_root>/<folder>/<date folder>``; files outside date folders are
-    left out. Returns ``dir, day, date_folder, archive`` per archive written.
+    left out. Each archive has one output file, or with ``target_bytes`` one
+    per that many bytes (ordered across files), so a very busy day is
+    written in parallel. Returns ``dir, day, date_folder, archive`` per
+    archive written.
     """
     fs = HadoopFs(spark)
     root = fs.qualify(landing_root)
@@ -133,11 +144,13 @@ def pack_daily_folders(spark: SparkSession, landing_root: str, out_root: str) ->
              .withColumn("_day", date_folder_date(below))
              .where(F.col("_day").isNotNull())
              .withColumn("_group", F.concat_ws("/", "_dir", "_day_folder")))
-    groups = sorted((r[0], r[1], r[2], r[3]) for r in
-                    files.select("_group", "_dir", "_day", "_day_folder").distinct().collect())
-    plans = [ArchivePlan(g, f"{out_root.rstrip('/')}/{g}", 1) for g, _, _, _ in groups]
+    groups = sorted((r[0], r[1], r[2], r[3], r[4] or 0) for r in
+                    files.groupBy("_group", "_dir", "_day", "_day_folder").agg(F.sum("length")).collect())
+    plans = [ArchivePlan(g, f"{out_root.rstrip('/')}/{g}",
+                         part_count(size, target_bytes) if target_bytes else 1, True)
+             for g, _, _, _, size in groups]
     uris = write_planned(files, "_group", plans)
-    rows = [(d, day, df, u) for (_, d, day, df), u in zip(groups, uris)]
+    rows = [(d, day, df, u) for (_, d, day, df, _), u in zip(groups, uris)]
     return spark.createDataFrame(rows, "dir string, day date, date_folder string, archive string")
 
 

@@ -157,3 +157,24 @@ def test_sized_part_count(spark, scratch):
     out = pack_small_files(spark, scratch + "/in", scratch + "/o", num_parts=None, target_bytes=250)
     assert sorted(n for n in os.listdir(out[len("file:"):]) if n.startswith("part-")) == \
         ["part-r-00000", "part-r-00001", "part-r-00002"]
+
+
+def test_daily_and_compaction_split_big_groups(spark, scratch):
+    from packrat.plans.archive_jobs import compact_by_folder, pack_daily_folders
+    root = scratch + "/landing"
+    for d in ("2026/10/01", "dt=2026-10-02"):
+        os.makedirs(f"{root}/logs/{d}")
+        for i in range(6):
+            with open(f"{root}/logs/{d}/f{i}", "wb") as fh:
+                fh.write(b"z" * 100)
+    written = pack_daily_folders(spark, root, scratch + "/daily", target_bytes=250).collect()
+    assert sorted(r.day.isoformat() for r in written) == ["2026-10-01", "2026-10-02"]
+    for r in written:
+        parts = sorted(n for n in os.listdir(r.archive[len("file:"):]) if n.startswith("part-"))
+        assert len(parts) == 3
+        keys = [x.path for x in read_archives(spark, [r.archive]).orderBy("file_no", "pos").collect()]
+        assert keys == sorted(keys) and len(keys) == 6
+    recs = read_archives(spark, [r.archive for r in written]).withColumn("packed_at", F.current_timestamp())
+    out = compact_by_folder(recs, scratch + "/compact", F.lit("logs"), target_bytes=500)
+    got = read_archives(spark, [out["logs"]]).orderBy("file_no", "pos").collect()
+    assert [r.path for r in got] == sorted(r.path for r in got) and len(got) == 12
