@@ -146,3 +146,12 @@ def part_number(name: str) -> int | None:
     """``N`` of an output file named ``part-r-0000N`` (or ``part-0000N``)."""
     m = _PART_NUMBER.search(name)
     return int(m.group(1)) if m else None
+
+
+def write_sequencefile(df: DataFrame, out: str, num_parts: int = 1, ordered: bool = False) -> str:
+    """Write ``path, content`` pairs as a new archive folder ``out`` (refused if it exists).
+
+    Keys and values must not be null; the error names the column.
+    """
+    from packrat.plans.pack import pack_frame
+    return pack_frame(df.select("path", "content"), out, num_parts=num_parts, ordered=ordered)

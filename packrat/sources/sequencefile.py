@@ -108,3 +108,19 @@ def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | No
 
     # Rows come from Hadoop's reader with known types; skip per-row schema checks.
     return spark.createDataFrame(rdd.mapPartitionsWithIndex(number), RECORD_SCHEMA, verifySchema=False)
+
+
+def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
+    """Read one archive folder (or every archive below ``path``) as ``path, content``.
+
+    Record order is not guaranteed across files; sort when order matters, or
+    use ``read_archives`` to get each record's file and position.
+    """
+    fs = HadoopFs(spark)
+    if fs.exists(f"{path.rstrip('/')}/{SUCCESS}"):
+        archives = [path]
+    else:
+        archives = find_archives(spark, path)
+        if not archives:
+            raise FileNotFoundError(f"no complete archive at or below {path}")
+    return read_archives(spark, archives).select("path", "content")

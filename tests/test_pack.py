@@ -181,3 +181,29 @@ def test_pack_then_read_round_trips(spark, bodies, parts, ordered):
     assert sorted((r.path, hashlib.sha256(r.content).hexdigest()) for r in got) == \
         sorted((k, hashlib.sha256(v).hexdigest()) for k, v in bodies)
     assert {r.file_no for r in got} <= set(range(parts))
+
+
+def test_generic_pack_steps(spark, scratch):
+    from packrat.operators.keys import key_by_path, merge_by_path, size_report
+    from packrat.sinks.sequencefile import write_sequencefile
+    from packrat.sources.sequencefile import read_sequencefile
+    _tree(scratch + "/in", {"b": b"22", "a": b"1", "c/d": b"", "c/e": b"333"})
+    files = read_whole_files(spark, scratch + "/in", recursive=True)
+    pairs = key_by_path(files)
+    assert pairs.columns == ["path", "content"]
+    merged = merge_by_path(pairs, num_parts=2, ordered=True)
+    parts = merged.rdd.glom().map(lambda rows: [r.path for r in rows]).collect()
+    assert [k for p in parts for k in p] == sorted(r.path for r in pairs.collect())
+    out = write_sequencefile(pairs, scratch + "/o")
+    back = read_sequencefile(spark, out)
+    assert sorted((r.path, bytes(r.content)) for r in back.collect()) == \
+        sorted((r.path, bytes(r.content)) for r in pairs.collect())
+    assert [tuple(r) for r in size_report(back).collect()] == [(4, 6, 0, 3)]
+    src = size_report(files.withColumn("top", F.regexp_extract("path", r"/in/([^/]+)", 1)), ["top"])
+    assert sorted(tuple(r) for r in src.collect()) == [("a", 1, 1, 1, 1), ("b", 1, 2, 2, 2), ("c", 2, 3, 0, 3)]
+
+
+def test_glob_matches_folders_with_glob_characters(spark, scratch):
+    _tree(scratch, {"g[1]/a": b"a", "x{y}/b": b"b", "back\\slash/c": b"c", "plain/d": b"d"})
+    got = sorted(r.path[len("file:" + scratch) + 1:] for r in read_whole_files(spark, scratch + "/*").collect())
+    assert got == ["back\\slash/c", "g[1]/a", "plain/d", "x{y}/b"]
