@@ -72,14 +72,23 @@ LISTING_PARALLELISM = 256
 
 @contextmanager
 def listing_parallelism(spark: SparkSession, tasks: int = LISTING_PARALLELISM):
-    """Cap the tasks that list explicit paths while the block runs; restore the setting after."""
-    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(tasks))
+    """Tune file listing while the block runs; restore the settings after.
+
+    On a cluster, many paths are listed by a Spark job of at most ``tasks``
+    tasks. In local mode the executors share the driver's machine, so the
+    driver lists by itself, which avoids a job per listing level.
+    """
+    wanted = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+    if spark.sparkContext.master.startswith("local"):
+        wanted["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(1 << 30)
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
