@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packrat.fs import HadoopFs, base_name, parallel, parent_of
+from packrat.fs import HadoopFs, parallel, parent_of
 
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 BYTES_CLASS = "org.apache.hadoop.io.BytesWritable"

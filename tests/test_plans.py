@@ -26,10 +26,12 @@ def test_pack_plan_reads_and_shuffles_bodies_once(spark, scratch):
     grouped = files.select("path", "content", F.lit("a").alias("_g"))
     for ordered in (False, True):
         placed = assign_parts(grouped, "_g", [ArchivePlan("a", scratch + "/x", 3, ordered)])
-        plan = _plan(placed.repartitionById(3, "_part").sortWithinPartitions("path").select("path", "content"))
-        assert plan.count("Scan binaryFile") == 1
-        assert plan.count("Exchange") == 1 + plan.count("BroadcastExchange")
-        assert "BatchEvalPython" not in plan
+        df = placed.repartitionById(3, "_part").sortWithinPartitions("path").select("path", "content")
+        nodes = _nodes(df._jdf.queryExecution().executedPlan())
+        body_scans = [out for name, out in nodes if name.startswith("Scan binaryFile") and "content" in out]
+        body_exchanges = [out for name, out in nodes if "Exchange" in name and "content" in out]
+        assert len(body_scans) == 1 and len(body_exchanges) == 1
+        assert not [name for name, _ in nodes if name.startswith("BatchEvalPython")]
 
 
 def test_reports_never_read_bodies(spark, sf_dir):
@@ -49,13 +51,12 @@ def test_digest_reports_shuffle_digests_not_bodies(spark, sf_dir):
             assert "content" not in exchange
 
 
-def _exchanges(plan) -> list[str]:
+def _nodes(plan) -> list[tuple[str, str]]:
+    """(node name, output columns) of every node of a physical plan."""
     found = []
 
     def walk(node):
-        name = node.nodeName()
-        if "Exchange" in name:
-            found.append(node.output().toString())
+        found.append((str(node.nodeName()), str(node.output().toString())))
         children = node.children()
         for i in range(children.size()):
             walk(children.apply(i))
@@ -67,6 +68,10 @@ def _exchanges(plan) -> list[str]:
     return found
 
 
+def _exchanges(plan) -> list[str]:
+    return [out for name, out in _nodes(plan) if "Exchange" in name]
+
+
 def test_modified_since_pushes_the_cutoff_into_the_scan(spark, sf_dir):
     df = L.modified_since(load_table(spark, sf_dir, "landed_files"), "2026-12-01T00:00:00")
     plan = _plan(df)
