@@ -278,14 +278,13 @@ def approx_distinct_bodies(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("body_hash", rsd).alias("distinct_bodies")))
 
 
-def plan_part_count(landed: DataFrame, source_dirs: DataFrame,
-                    target_bytes: int = TARGET_PART_BYTES) -> DataFrame:
-    """Output file count per registered folder: its setting, else sized by bytes.
+def owned_files(landed: DataFrame, source_dirs: DataFrame) -> DataFrame:
+    """Distinct visible files with the registered root that owns them: ``path, length, root``.
 
     A file belongs to the registered root that, followed by ``/``, starts its
-    path. Candidate roots are the path's own prefixes at the depths roots have
-    (a handful of distinct values), so the match is an equi-join; per-root
-    totals are combined map-side before they meet the registry.
+    path (the longest, if roots nest). Candidate roots are the path's own
+    prefixes at the depths roots have (a handful of distinct values), so the
+    match is an equi-join and the choice a map-side combined aggregate.
     """
     depth = F.size(F.split("root", "/"))
     depths = sorted(r[0] for r in source_dirs.select(depth.alias("d")).distinct().collect())
@@ -296,13 +295,20 @@ def plan_part_count(landed: DataFrame, source_dirs: DataFrame,
     files = (visible_files(landed, "length")
              .select("path", "length", F.explode(candidates).alias("root"))
              .where(F.col("root").isNotNull()))
-    roots = source_dirs.select("root")
-    # A path under nested roots belongs to the longest one.
-    owned = (files.join(roots, "root")
-             .groupBy("path")
-             .agg(F.max_by("root", F.length("root")).alias("root"), F.first("length").alias("length")))
-    totals = owned.groupBy("root").agg(F.count(F.lit(1)).alias("n_files"),
-                                        F.sum("length").alias("total_bytes"))
+    return (files.join(source_dirs.select("root"), "root")
+            .groupBy("path")
+            .agg(F.max_by("root", F.length("root")).alias("root"), F.first("length").alias("length")))
+
+
+def plan_part_count(landed: DataFrame, source_dirs: DataFrame,
+                    target_bytes: int = TARGET_PART_BYTES) -> DataFrame:
+    """Output file count per registered folder: its setting, else sized by bytes.
+
+    Per-root totals are combined map-side before they meet the registry;
+    every registered folder gets a row (0 files when it has none).
+    """
+    totals = (owned_files(landed, source_dirs).groupBy("root")
+              .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("total_bytes")))
     sized = F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(target_bytes)))
     return (source_dirs.join(totals, "root", "left")
             .select(F.col("name").alias("dir"),
@@ -324,3 +330,53 @@ SELECT s.name AS dir, CAST(coalesce(t.n_files, 0) AS BIGINT) AS n_files,
        s.ordered
 FROM source_dirs s LEFT JOIN t ON s.root = t.root
 """
+
+
+
+# HDFS default block size: each file costs one namespace object plus one per started block.
+BLOCK_BYTES = 134_217_728
+
+
+def namespace_savings(landed: DataFrame, source_dirs: DataFrame, block_bytes: int = BLOCK_BYTES,
+                      target_bytes: int = TARGET_PART_BYTES) -> DataFrame:
+    """Filesystem objects (files plus blocks) each registered folder holds now and after packing.
+
+    Before: every visible file is one object plus one per started block
+    (empty files have none). After: the folder's planned output files, each
+    holding an equal share of its bytes. Shows where packing relieves the
+    namespace most.
+    """
+    blocks = F.ceil(F.col("length") / F.lit(block_bytes))
+    before = (owned_files(landed, source_dirs).groupBy("root")
+              .agg(F.sum(blocks).alias("blocks_before")))
+    plan = plan_part_count(landed, source_dirs, target_bytes).join(
+        source_dirs.select(F.col("name").alias("dir"), "root"), "dir")
+    share = F.col("total_bytes") / F.col("out_files")
+    blocks_after = (F.col("out_files") * F.ceil(share / F.lit(block_bytes))).cast("bigint")
+    blocks_before = F.coalesce(F.col("blocks_before"), F.lit(0)).cast("bigint")
+    return (plan.join(before, "root", "left")
+            .select("dir", "n_files", blocks_before.alias("blocks_before"),
+                    (F.col("n_files") + blocks_before).alias("objects_before"),
+                    "out_files", blocks_after.alias("blocks_after"),
+                    (F.col("out_files") + blocks_after).cast("bigint").alias("objects_after")))
+
+
+NAMESPACE_SAVINGS_SQL = VISIBLE_FILES_SQL + """
+, o AS (
+  SELECT v.path, max(v.length) AS length, arg_max(s.root, length(s.root)) AS root
+  FROM v JOIN source_dirs s ON starts_with(v.path, s.root || '/')
+  GROUP BY v.path
+), t AS (
+  SELECT root, count(*) AS n_files, sum(length) AS total_bytes, sum(ceil(length / 134217728.0)) AS blocks
+  FROM o GROUP BY root
+), p AS (
+  SELECT s.name AS dir, CAST(coalesce(t.n_files, 0) AS BIGINT) AS n_files,
+         CAST(coalesce(t.blocks, 0) AS BIGINT) AS blocks_before, coalesce(t.total_bytes, 0) AS total_bytes,
+         CAST(coalesce(s.out_files, greatest(1, ceil(coalesce(t.total_bytes, 0) / 536870912.0))) AS INTEGER) AS out_files
+  FROM source_dirs s LEFT JOIN t ON s.root = t.root
+)
+SELECT dir, n_files, blocks_before, n_files + blocks_before AS objects_before, out_files,
+       CAST(out_files * ceil(total_bytes / out_files / 134217728.0) AS BIGINT) AS blocks_after,
+       CAST(out_files + out_files * ceil(total_bytes / out_files / 134217728.0) AS BIGINT) AS objects_after
+FROM p
+"""

@@ -84,6 +84,10 @@ def plan_part_count(spark: SparkSession, folder: str) -> DataFrame:
     return L.plan_part_count(_t(spark, folder, "landed_files"), _t(spark, folder, "source_dirs"))
 
 
+def namespace_savings(spark: SparkSession, folder: str) -> DataFrame:
+    return L.namespace_savings(_t(spark, folder, "landed_files"), _t(spark, folder, "source_dirs"))
+
+
 # Submitted jobs and their environment.
 
 def normalize_windows_paths(spark: SparkSession, folder: str) -> DataFrame:

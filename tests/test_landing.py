@@ -38,6 +38,13 @@ def test_plan_part_count(spark, request, folder):
     assert_matches(got, d, L.PLAN_PART_COUNT_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_namespace_savings(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    got = L.namespace_savings(load_table(spark, d, "landed_files"), load_table(spark, d, "source_dirs"))
+    assert_matches(got, d, L.NAMESPACE_SAVINGS_SQL)
+
+
 def test_merge_by_path_positions_are_dense(spark, sf_dir):
     got = L.merge_by_path(load_table(spark, sf_dir, "landed_files")).orderBy("pos").collect()
     assert [r.pos for r in got] == list(range(len(got)))
