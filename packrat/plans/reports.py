@@ -160,6 +160,15 @@ def write_sequencefile(spark: SparkSession, folder: str) -> DataFrame:
     return _digests(read_archives(spark, [out])).select("path", "n_bytes", "sha256")
 
 
+WRITE_SEQUENCEFILE_SQL = """
+SELECT DISTINCT path, CAST(octet_length(content) AS BIGINT) AS n_bytes, sha256(content) AS sha256
+FROM landed_files WHERE 
+  NOT regexp_matches(regexp_extract(path, '/landing/[^/]+/(.*)$', 1), '(^|/)[_.]')
+  AND NOT ends_with(path, '._COPYING_')
+
+"""
+
+
 def merge_archives_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all archived records into one key-sorted archive; read it back with positions."""
     out = merge_archives(_t(spark, folder, "archive_records"), scratch_dir(spark, "archive") + "/merged")
@@ -177,6 +186,20 @@ def compact_archives_per_folder(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(dir_of[F.col("archive")].alias("dir"), "path", "pos", "n_bytes", "sha256")
 
 
+COMPACT_ARCHIVES_PER_FOLDER_SQL = """
+WITH r AS (
+  SELECT path, content,
+         row_number() OVER (PARTITION BY path ORDER BY packed_at DESC, archive DESC, file_no DESC, pos DESC) AS rn
+  FROM archive_records
+), l AS (
+  SELECT regexp_extract(path, '/landing/([^/]+)', 1) AS dir, path, content FROM r WHERE rn = 1
+)
+SELECT dir, path, CAST(row_number() OVER (PARTITION BY dir ORDER BY path) - 1 AS BIGINT) AS pos,
+       CAST(octet_length(content) AS BIGINT) AS n_bytes, sha256(content) AS sha256
+FROM l
+"""
+
+
 # Change notifications.
 
 def dedupe_file_events(spark: SparkSession, folder: str) -> DataFrame:
