@@ -101,7 +101,8 @@ def pack_per_source_dir(spark: SparkSession, landing_root: str, registry: DataFr
     A folder gets its registered ``out_files`` output files, or one per
     ``target_bytes`` of payload when that is null; ``ordered`` folders are
     range-partitioned so their files concatenate in key order. Every
-    registered folder gets an archive, header-only when it has no files.
+    registered folder gets an archive; one without files gets a single
+    header-only output file.
     Returns ``name -> (archive URI, output files)``.
     """
     fs = HadoopFs(spark)
@@ -109,14 +110,18 @@ def pack_per_source_dir(spark: SparkSession, landing_root: str, registry: DataFr
     files = read_whole_files(spark, root, recursive=True)
     files = files.withColumn("_folder", F.split(relative_to("path", root), "/")[0])
     entries = registry.select("name", "out_files", "ordered").collect()
-    unsized = [e.name for e in entries if e.out_files is None]
-    sizes = {}
-    if unsized:
-        sizes = {r[0]: r[1] for r in files.where(F.col("_folder").isin(unsized))
-                 .groupBy("_folder").agg(F.sum("length")).collect()}
-    plans = [ArchivePlan(e.name, f"{out_root.rstrip('/')}/{e.name}",
-                         e.out_files if e.out_files is not None else part_count(sizes.get(e.name) or 0, target_bytes),
-                         bool(e.ordered))
+    names = [e.name for e in entries]
+    # File counts and byte totals per registered folder, from listing metadata only.
+    totals = {r[0]: (r[1], r[2] or 0) for r in files.where(F.col("_folder").isin(names))
+              .groupBy("_folder").agg(F.count(F.lit(1)), F.sum("length")).collect()}
+
+    def n_files(e) -> int:
+        count, size = totals.get(e.name, (0, 0))
+        if count == 0:
+            return 1
+        return e.out_files if e.out_files is not None else part_count(size, target_bytes)
+
+    plans = [ArchivePlan(e.name, f"{out_root.rstrip('/')}/{e.name}", n_files(e), bool(e.ordered))
              for e in entries]
     uris = write_planned(files, "_folder", plans)
     return {p.group: (u, p.n_files) for p, u in zip(plans, uris)}

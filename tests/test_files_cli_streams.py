@@ -178,3 +178,27 @@ def test_daily_and_compaction_split_big_groups(spark, scratch):
     out = compact_by_folder(recs, scratch + "/compact", F.lit("logs"), target_bytes=500)
     got = read_archives(spark, [out["logs"]]).orderBy("file_no", "pos").collect()
     assert [r.path for r in got] == sorted(r.path for r in got) and len(got) == 12
+
+
+def test_pack_per_source_dir_settings(spark, scratch):
+    from packrat.plans.archive_jobs import pack_per_source_dir
+    root = scratch + "/landing"
+    for i in range(9):
+        os.makedirs(f"{root}/busy/2026/10/0{i % 3 + 1}", exist_ok=True)
+        with open(f"{root}/busy/2026/10/0{i % 3 + 1}/f{i}", "wb") as fh:
+            fh.write(bytes([65 + i]) * (i + 1))
+    os.makedirs(f"{root}/quiet/_tmp")
+    with open(f"{root}/quiet/_tmp/hidden", "wb") as fh:
+        fh.write(b"h")
+    registry = spark.createDataFrame(
+        [("busy", 3, True), ("quiet", 4, False), ("absent", None, False)],
+        "name string, out_files int, ordered boolean")
+    written = pack_per_source_dir(spark, root, registry, scratch + "/out")
+    assert {k: v[1] for k, v in written.items()} == {"busy": 3, "quiet": 1, "absent": 1}
+    busy = read_archives(spark, [written["busy"][0]]).orderBy("file_no", "pos").collect()
+    keys = [r.path for r in busy]
+    assert keys == sorted(keys) and len(keys) == 9 and {r.file_no for r in busy} == {0, 1, 2}
+    for name in ("quiet", "absent"):
+        folder = written[name][0][len("file:"):]
+        assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["_SUCCESS", "part-r-00000"]
+        assert os.path.getsize(folder + "/part-r-00000") == 87
