@@ -28,6 +28,10 @@ TEXT_CLASS = "org.apache.hadoop.io.Text"
 BYTES_CLASS = "org.apache.hadoop.io.BytesWritable"
 SEQUENCEFILE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 SUCCESS = "_SUCCESS"
+# Output files land in a hidden staging folder and archives are renamed into
+# place only when complete, so the committer need not make the job atomic
+# itself: algorithm 2 moves each task's file once, at task commit.
+STAGING_WRITE_CONF = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def part_name(n: int) -> str:
@@ -109,7 +113,7 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
     if first_per_key:
         pairs = pairs.mapPartitions(_first_of_each_key, preservesPartitioning=True)
     pairs.saveAsNewAPIHadoopFile(
-        written, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS)
+        written, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS, conf=STAGING_WRITE_CONF)
 
     present = set(fs.list_names(written))
     missing = [i for i in range(total) if part_name(i) not in present]
@@ -118,7 +122,7 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
         # Partitions the optimizer proved empty wrote no file; an empty reducer
         # still writes a header-only output file, so add those.
         spark.sparkContext.parallelize([], len(missing)).saveAsNewAPIHadoopFile(
-            filler, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS)
+            filler, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS, conf=STAGING_WRITE_CONF)
     filler_of = {idx: f"{filler}/{part_name(k)}" for k, idx in enumerate(missing)}
 
     starts, offset = [], 0
