@@ -132,3 +132,32 @@ def test_modified_since_is_inclusive_and_pushed_down(spark, sf_dir):
     assert "modification_time" in plan and "PushedFilters" in plan
     # The session runs in UTC, so collected times are naive UTC.
     assert all(r.modification_time >= datetime(2026, 12, 1) for r in df.collect())
+
+
+def _brute_reason(path):
+    marker = "/landing/"
+    if marker not in path:
+        return None
+    rest = path.split(marker, 1)[1]
+    if "/" not in rest:
+        return None
+    segs = rest.split("/")[1:]
+    if any(s.startswith(("_", ".")) for s in segs[:-1]):
+        return "hidden_folder"
+    if segs[-1].startswith(("_", ".")):
+        return "hidden_name"
+    if segs[-1].endswith("._COPYING_"):
+        return "copying"
+    return None
+
+
+def test_hidden_reason_matches_segment_rules(spark):
+    import itertools
+    # Made-up path segments combining every hidden-name case with ordinary names.
+    pieces = ["a", "_t", ".s", "x._COPYING_", "dt=2026-10-01", "b c", ""]
+    paths = ["hdfs://nn:8020/landing/f/" + "/".join(p) for n in range(1, 4)
+             for p in itertools.product(pieces, repeat=n)]
+    paths += ["hdfs://nn:8020/landing/f", "hdfs://nn:8020/other/_x", "hdfs://nn:8020/landing/_f/a"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = {r.path: r.reason for r in L.skip_hidden_names(df).collect()}
+    assert got == {p: _brute_reason(p) for p in paths}
