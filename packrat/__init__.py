@@ -12,4 +12,22 @@ Subpackages:
 * ``streaming`` -- Structured Streaming jobs over notifications and landing folders
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send packrat's task functions to executors by value.
+
+    Pandas UDFs, ``mapInPandas`` functions and RDD functions defined here
+    then run on workers that cannot import packrat (no ``--py-files``).
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
