@@ -30,7 +30,6 @@ from packrat.session import scratch_dir
 # Bytes hashed at a time. UTF-8 texts never hold the byte between them.
 _PIECE = 1 << 20
 _GAP = 0xFF
-_PART_WINDOWS = 16
 
 
 class SubstringHashes:
@@ -69,38 +68,52 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, *_powers(_PIECE + (1 << 13))
 
 
-def anchors(data: np.ndarray, threshold: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, core hashes and hull hashes of all anchors in texts parted by ``threshold`` gap bytes."""
+def _least_places(grams: np.ndarray, reach: int) -> np.ndarray:
+    """For each run of ``reach + 1`` grams (last axis), the place of the leftmost with the least hash."""
+    size = grams.shape[-1]
+    keys = (grams >> np.uint64(22) << np.uint64(22)) | np.arange(size, dtype=np.uint64)
+    # A run spans the end of one block of its own length and the start of the next.
+    span = reach + 1
+    blocks = -(-size // span)
+    padded = np.full((*grams.shape[:-1], blocks * span), np.iinfo(np.uint64).max)
+    padded[..., :size] = keys
+    padded = padded.reshape(*grams.shape[:-1], blocks, span)
+    ahead = np.minimum.accumulate(padded, axis=-1).reshape(*grams.shape[:-1], -1)
+    behind = np.minimum.accumulate(padded[..., ::-1], axis=-1)[..., ::-1].reshape(*grams.shape[:-1], -1)
+    runs = size - reach
+    return (np.minimum(behind[..., :runs], ahead[..., reach:reach + runs]) & np.uint64((1 << 22) - 1)).astype(np.int64)
+
+
+def _whole(data: np.ndarray, threshold: int) -> np.ndarray:
+    """Whether each window of ``threshold`` bytes lies within one text."""
+    gaps = np.concatenate(([0], np.cumsum(data == _GAP, dtype=np.int64)))
+    return gaps[threshold:] == gaps[:-threshold]
+
+
+def anchors(data: np.ndarray, threshold: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchors of texts parted by gap bytes: place, offsets of the last and first window, core and hull hash.
+
+    An offset is the anchor's distance from a window's start. The anchor's windows
+    are those between the two.
+    """
     reach = threshold - gram
-    places, cores, hulls = [], [], []
-    for start in range(0, max(1, len(data) - threshold + 1), _PIECE):
+    for start in range(0, len(data), _PIECE):
         low = max(0, start - reach)
-        part = data[low:start + _PIECE + 2 * threshold]
-        hashes = SubstringHashes(part)
-        windows = len(part) - threshold + 1
-        if windows <= 0:
+        part = data[low:start + _PIECE + threshold]
+        if len(part) < threshold:
             continue
+        hashes = SubstringHashes(part)
         grams = hashes.all_of(gram)
-        # The place in the low bits: the least key is the leftmost of the least hashes.
-        keys = (grams >> np.uint64(22) << np.uint64(22)) | np.arange(len(grams), dtype=np.uint64)
-        span = reach + 1
-        rows = -(-len(keys) // span)
-        padded = np.full(rows * span, np.iinfo(np.uint64).max)
-        padded[:len(keys)] = keys
-        padded = padded.reshape(rows, span)
-        ahead = np.minimum.accumulate(padded, axis=1).ravel()
-        behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-        least = np.minimum(behind[:windows], ahead[reach:reach + windows]) & np.uint64((1 << 22) - 1)
-        gaps = np.concatenate(([0], np.cumsum(part == _GAP)))
-        own = np.arange(windows) + low
-        own = (gaps[threshold:] == gaps[:-threshold]) & (own >= start) & (own < start + _PIECE)
-        chosen = least[own].astype(np.int64)
-        chosen = chosen[np.concatenate(([True], chosen[1:] != chosen[:-1]))] if len(chosen) else chosen
-        places.append(chosen + low)
-        cores.append(grams[chosen])
-        hulls.append(hashes(chosen - reach, chosen + threshold))
-    place, first = np.unique(np.concatenate(places or [np.zeros(0, np.int64)]), return_index=True)
-    return place, np.concatenate(cores or [place])[first], np.concatenate(hulls or [place])[first]
+        windows = np.nonzero(_whole(part, threshold))[0]
+        place = _least_places(grams, reach)[windows]
+        mine = (place + low >= start) & (place + low < start + _PIECE)
+        windows, place = windows[mine], place[mine]
+        if not len(place):
+            continue
+        first = np.nonzero(np.concatenate(([True], place[1:] != place[:-1])))[0]
+        last = np.append(first[1:], len(place)) - 1
+        place, far, near = place[first], place[first] - windows[first], place[first] - windows[last]
+        yield place + low, near, far, grams[place], hashes(place - far, place - near + threshold)
 
 
 def _texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
@@ -114,14 +127,19 @@ def _gapped(texts: list[bytes], threshold: int) -> tuple[np.ndarray, np.ndarray]
     return np.frombuffer(gap + gap.join(texts) + gap, np.uint8), starts
 
 
-_BUNDLES = "row bigint, place bigint, number int, core bigint, hull bigint"
+_BUNDLES = "row bigint, place bigint, near int, far int, core bigint, hull bigint"
+# A bundle that is split gives this many.
+_PARTS = 7
 
 
-def _bundle_batch(row, place, number, core, hull) -> pa.RecordBatch:
+def _bundle_batch(row, place, near, far, number, core, hull) -> pa.RecordBatch:
+    # Equal strings at other distances from their anchors are not equal bundles.
+    core = core + number.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    hull = hull + far.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     return pa.RecordBatch.from_arrays(
-        [pa.array(row, pa.int64()), pa.array(place, pa.int64()), pa.array(number, pa.int32()),
-         pa.array(core.astype(np.uint64).view(np.int64)), pa.array(hull.astype(np.uint64).view(np.int64))],
-        names=["row", "place", "number", "core", "hull"])
+        [pa.array(row, pa.int64()), pa.array(place, pa.int64()), pa.array(near, pa.int32()), pa.array(far, pa.int32()),
+         pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))],
+        names=["row", "place", "near", "far", "core", "hull"])
 
 
 def _first_bundles(texts: DataFrame, threshold: int, gram: int) -> DataFrame:
@@ -135,36 +153,44 @@ def _first_bundles(texts: DataFrame, threshold: int, gram: int) -> DataFrame:
                     size += len(texts[end])
                     end += 1
                 data, starts = _gapped(texts[at:end], threshold)
-                place, core, hull = anchors(data, threshold, gram)
-                text = np.searchsorted(starts, place, "right") - 1
-                yield _bundle_batch(rows[at:end][text], place - starts[text], np.zeros(len(place)), core, hull)
+                for place, near, far, core, hull in anchors(data, threshold, gram):
+                    text = np.searchsorted(starts, place, "right") - 1
+                    yield _bundle_batch(rows[at:end][text], place - starts[text], near, far, near * 0, core, hull)
                 at = end
 
     return texts.where(F.octet_length("data") >= threshold).mapInArrow(find, _BUNDLES)
 
 
-def _split_bundles(contexts: DataFrame, threshold: int, reach: int, width: int, parts: int) -> DataFrame:
-    """Bundles of ``width`` windows out of larger ones of ``width * parts``.
+def _split_bundles(contexts: DataFrame, threshold: int, reach: int, width: int) -> DataFrame:
+    """Bundles of up to ``width`` windows out of larger ones of ``width * _PARTS``.
 
     ``context`` holds the bytes from ``reach`` before the anchor to ``threshold``
-    after it. Bundle ``number`` starts ``number * width`` bytes before the anchor.
+    after it. Windows in it that have another anchor are left to that one.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = reach + threshold
         for whole in batches:
             for at in range(0, whole.num_rows, 1_000):
                 batch = whole.slice(at, 1_000)
-                hashes = SubstringHashes(np.frombuffer(b"".join(_texts(batch, "context")), np.uint8))
-                number = (batch.column("number").to_numpy().astype(np.int64)[:, None] * parts + np.arange(parts))
-                anchor = np.arange(batch.num_rows)[:, None] * size + reach
-                near = number * width
-                far = np.minimum(near + width - 1, reach)
-                there = near <= reach
-                row, place = (np.broadcast_to(batch.column(c).to_numpy()[:, None], number.shape)[there]
-                              for c in ("row", "place"))
-                anchor = np.broadcast_to(anchor, number.shape)[there]
-                near, far = near[there], far[there]
-                yield _bundle_batch(row, place, number[there], hashes(anchor - near, anchor - far + threshold),
+                data = np.frombuffer(b"".join(_texts(batch, "context")), np.uint8)
+                hashes = SubstringHashes(data)
+                starts = np.arange(batch.num_rows)[:, None] * size
+                every = starts + np.arange(2 * reach + 1)
+                own = _least_places(hashes(every, every + threshold - reach), reach) == reach
+                own &= _whole(np.append(data, np.full(threshold, _GAP, np.uint8)), threshold)[starts + np.arange(reach + 1)]
+                # Windows by their distance from the anchor: the first and last of a run of own ones.
+                own = own[:, ::-1]
+                own_near, own_far = own.argmax(axis=1)[:, None], reach - own[:, ::-1].argmax(axis=1)[:, None]
+                parent = batch.column("near").to_numpy().astype(np.int64) // (width * _PARTS)
+                number = parent[:, None] * _PARTS + np.arange(_PARTS)
+                low, high = number * width, np.minimum(number * width + width - 1, reach)
+                near, far = np.maximum(low, own_near), np.minimum(high, own_far)
+                there = (near <= far) & own.any(axis=1)[:, None]
+                spread = lambda values: np.broadcast_to(values, number.shape)[there]
+                anchor = spread(starts + reach)
+                row, place = (spread(batch.column(c).to_numpy()[:, None]) for c in ("row", "place"))
+                near, far, low, high = near[there], far[there], low[there], high[there]
+                yield _bundle_batch(row, place, near, far, number[there], hashes(anchor - low, anchor - high + threshold),
                                     hashes(anchor - far, anchor - near + threshold))
 
     return contexts.mapInArrow(split, _BUNDLES)
@@ -177,36 +203,37 @@ def repeated_spans(docs: DataFrame, threshold: int, text_col: str = "text") -> D
     rows in the same partitions whenever it is read, as stored tables do.
     """
     spark = docs.sparkSession
+
+    def stored(rows: DataFrame, label: str) -> DataFrame:
+        path = scratch_dir(spark, label)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     gram = threshold // 4
     reach = threshold - gram
+    width = 1
+    while width < reach + 1:
+        width *= _PARTS
     texts = numbered(docs, text_col)
     bundles, spans, contexts = _first_bundles(texts, threshold, gram), None, None
-    # Windows in a bundle, and bundles in one of the pass before.
-    for width, parts in ((reach + 1, 1), (_PART_WINDOWS, -(-(reach + 1) // _PART_WINDOWS)), (1, _PART_WINDOWS)):
-        if contexts is not None:
-            bundles = _split_bundles(contexts, threshold, reach, width, parts)
-        path = scratch_dir(spark, "bundles")
-        bundles.write.parquet(path)
-        bundles = spark.read.schema(_BUNDLES).parquet(path)
-        classes = (bundles.groupBy("number", "core", "hull")
-                   .agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("one")))
-        near, far = F.col("number") * width, F.least((F.col("number") + 1) * width - 1, F.lit(reach))
-        found = (bundles.join(classes.where("n > 1").select("number", "core", "hull"), ["number", "core", "hull"])
-                 .select("row", (F.col("place") - far).alias("first"), (F.col("place") - near + threshold).alias("past")))
-        spans = found if spans is None else spans.unionByName(found)
+    while True:
+        bundles = stored(bundles, "bundles")
+        classes = bundles.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min(F.struct("row", "place", "near")).alias("one"))
+        if width > 1:
+            classes = stored(classes, "classes")
+        found = (bundles.join(classes.where("n > 1").select("hull").distinct(), "hull", "left_semi")
+                 .select("row", (F.col("place") - F.col("far")).cast("int").alias("first"),
+                         (F.col("place") - F.col("near") + threshold).cast("int").alias("past")))
+        spans = stored(found, "spans") if spans is None else spans.unionByName(stored(found, "spans"))
         if width == 1:
-            break
+            return spans.groupBy("row").agg(F.collect_set(F.struct("first", "past")).alias("spans"))
         # One bundle of each hull, where a core has several hulls.
-        several = classes.groupBy("number", "core").agg(F.count("*").alias("hulls")).where("hulls > 1")
-        mixed = classes.join(several, ["number", "core"]).select("one.*", "number")
-        if contexts is None:
-            contexts = _contexts(texts, mixed, threshold, reach)
-        else:
-            contexts = mixed.join(contexts.drop("number"), ["row", "place"])
-        path = scratch_dir(spark, "contexts")
-        contexts.write.parquet(path)
-        contexts = spark.read.parquet(path)
-    return spans.groupBy("row").agg(F.collect_set(F.struct("first", "past")).alias("spans"))
+        several = classes.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1").select("core")
+        mixed = classes.join(several, "core", "left_semi").select("one.*")
+        contexts = stored(_contexts(texts, mixed, threshold, reach) if contexts is None
+                          else mixed.join(contexts.drop("near").distinct(), ["row", "place"]), "contexts")
+        width //= _PARTS
+        bundles = _split_bundles(contexts, threshold, reach, width)
 
 
 def numbered(docs: DataFrame, text_col: str = "text", *columns: str) -> DataFrame:
@@ -217,11 +244,11 @@ def numbered(docs: DataFrame, text_col: str = "text", *columns: str) -> DataFram
 
 def _contexts(texts: DataFrame, mixed: DataFrame, threshold: int, reach: int) -> DataFrame:
     """The bytes around each anchor of ``mixed``, with gap bytes beyond the ends of its text."""
-    wanted = mixed.groupBy("row").agg(F.collect_list("place").alias("places"))
+    wanted = mixed.groupBy("row").agg(F.collect_set("place").alias("places"))
     gap = F.lit(bytes([_GAP]) * threshold)
     padded = F.concat(gap, F.col("data"), gap)
     around = lambda place: F.struct(
-        place.alias("place"), F.lit(0).alias("number"),
+        place.alias("place"), F.lit(0).alias("near"),
         F.substring(F.col("padded"), (place + (threshold - reach + 1)).cast("int"), F.lit(reach + threshold)).alias("context"))
     return (texts.join(wanted, "row").select("row", "places", padded.alias("padded"))
             .select("row", F.explode(F.transform("places", around)).alias("found")).select("row", "found.*"))
