@@ -162,7 +162,7 @@ def test_thresholds_keep_the_pigeonhole_sum():
 
 
 def test_line_labels(spark, docs, nothing):
-    prose = "\n".join("plain words make up a line of this text number %d" % i for i in range(12))
+    prose = "\n".join(" ".join(f"{chr(97 + i)}ar{chr(97 + j)}en" for j in range(9)) for i in range(12))
     junk = "\n".join(f"BUY### NOW*** {i}$$$ CHEAP&&& DEALS%%%" for i in range(12))
     rows = [(i, prose if i % 2 else junk) for i in range(40)]
     known = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -174,7 +174,7 @@ def test_line_labels(spark, docs, nothing):
     assert (odd[0].n_words, odd[2].n_words, odd[0].kept) == (0, 0, False)
     assert odd[10].n_repeat_words == odd[10].n_words == 60 and odd[10].base_failed
     unlearned = line_labels.fit_line_model(nothing, labels.limit(0))
-    assert known.select(line_labels.quality_rules("text", unlearned).alias("r")).where("r.kept").count() == 40
+    assert known.select(line_labels.quality_rules("text", unlearned).alias("r")).where("r.content_share = 1").count() == 40
 
 
 def test_viterbi_finds_the_best_chain():
