@@ -1,7 +1,7 @@
-"""Thin helpers over the Hadoop FileSystem API of the running session.
+"""Thin helpers over the FileSystem API of the running session.
 
 These run on the Spark driver and only touch metadata (exists, list, rename,
-marker files), the same work a Hadoop output committer does. File bodies never
+marker files), the same work an output committer does. File bodies never
 pass through here. JVM classes and FileSystem handles are resolved once and
 reused, since every call into the JVM is a round trip; ``parallel`` runs many
 independent metadata calls at once. Paths on the local filesystem (``file:``)
@@ -43,8 +43,8 @@ def _local(uri: str) -> str | None:
     return None
 
 
-class HadoopFs:
-    """Hadoop filesystem operations for URIs of any scheme the session supports."""
+class SessionFs:
+    """Filesystem operations for URIs of any scheme the session supports."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -66,7 +66,7 @@ class HadoopFs:
         return fs
 
     def qualify(self, uri: str) -> str:
-        """Fully qualified form of a path, as Hadoop and Spark print it (``file:/x``)."""
+        """Fully qualified form of a path, as Spark prints it (``file:/x``)."""
         local = _local(uri)
         if local is not None:
             return "file:" + os.path.normpath(local)
@@ -144,7 +144,7 @@ class HadoopFs:
         return out
 
     def glob(self, pattern: str) -> list[FileInfo]:
-        """Expand a Hadoop glob; an empty list when nothing matches."""
+        """Expand a glob; an empty list when nothing matches."""
         found = self._fs(pattern).globStatus(self._path(pattern))
         if found is None:
             return []
@@ -177,7 +177,7 @@ def base_name(uri: str) -> str:
 
 
 def glob_escape(uri: str) -> str:
-    """Escape Hadoop glob characters so a literal path is not expanded."""
+    """Escape glob characters so a literal path is not expanded."""
     out = []
     for ch in uri:
         if ch in "[]{}*?\\":

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Hadoop hides every name starting with one of these characters.
+# File jobs skip every name starting with one of these characters.
 HIDDEN_PREFIXES = "_."
-# Suffix of a file still being uploaded (``hadoop fs -put`` writes ``x._COPYING_``).
+# Suffix of a file still being uploaded (written as ``x._COPYING_``).
 COPYING_SUFFIX = "._COPYING_"
 
 
@@ -27,7 +27,7 @@ def landing_dir(path) -> Column:
 
 def landing_rest(path) -> Column:
     """The text of a landing path below ``/landing/<folder>/``."""
-    return F.regexp_extract(_col(path), r"/landing/[^/]+/(.*)$", 1)
+    return F.regexp_extract(_col(path), r"(?s)/landing/[^/]+/(.*)$", 1)
 
 
 def hidden_reason(rel) -> Column:

@@ -144,7 +144,7 @@ def _rename_outcomes(on_sources: DataFrame, effective: DataFrame) -> DataFrame:
                     F.lit(True).alias("_eff")))
 
 
-def effective_renames(touches: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def effective_renames(touches: DataFrame) -> DataFrame:
     """``event_id, in_len`` of every rename whose source existed when it happened."""
     from packrat.session import checkpoint_root
     spark = touches.sparkSession
@@ -156,7 +156,7 @@ def effective_renames(touches: DataFrame, max_rounds: int = 10_000) -> DataFrame
     if not chained:
         return outcome.drop("_eff")
     checkpoint_root(spark)
-    for _ in range(max_rounds):
+    while True:
         outcome = outcome.checkpoint(eager=True)
         nxt = _rename_outcomes(on_sources, outcome).checkpoint(eager=True)
         changed = (nxt.select("event_id", "in_len").exceptAll(outcome.select("event_id", "in_len")).limit(1).count()
@@ -165,7 +165,6 @@ def effective_renames(touches: DataFrame, max_rounds: int = 10_000) -> DataFrame
         outcome = nxt
         if changed == 0:
             return outcome.drop("_eff")
-    raise RuntimeError("rename resolution did not settle")
 
 
 def final_listing(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packrat.fs import HadoopFs
+from packrat.fs import SessionFs
 from packrat.functions import date_folder_date, date_folder_prefix, n_bytes, sha256_hex
 from packrat.plans.pack import TARGET_PART_BYTES, ArchivePlan, assign_parts, pack_frame, part_count, write_planned
 from packrat.sinks.files import write_files
@@ -30,22 +30,26 @@ def relative_to(path, root: str) -> Column:
 def landing_relative(path) -> Column:
     """Text of a key after its first ``/landing/`` (the folder and below)."""
     p = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(p, r"/landing/(.*)$", 1)
+    return F.regexp_extract(p, r"(?s)/landing/(.*)$", 1)
 
 
-def write_table_archive(pairs: DataFrame, out: str, copies_share_keys: bool = False) -> str:
-    """Write ``path, content`` rows straight from a table as a one-file archive.
+def write_table_archive(pairs: DataFrame, out: str, copies_share_keys: bool = False,
+                        num_parts: int | None = 1) -> str:
+    """Write ``path, content`` rows straight from a table as an archive of ``num_parts`` files (None: by bytes).
 
     With ``copies_share_keys`` (rows with equal paths are copies) each path is
     written once; the writer drops the repeats after its sort, so this costs
     no extra shuffle of the bodies.
     """
-    return pack_frame(pairs.select("path", "content"), out, num_parts=1, first_per_key=copies_share_keys)
+    return pack_frame(pairs.select("path", "content"), out, num_parts=num_parts, first_per_key=copies_share_keys)
 
 
-def merge_archives(records: DataFrame, out: str) -> str:
-    """Merge every record of every archive into one key-sorted archive; nothing is dropped."""
-    return pack_frame(records.select("path", "content"), out, num_parts=1)
+def merge_archives(records: DataFrame, out: str, num_parts: int | None = 1) -> str:
+    """Merge every record of every archive into one key-sorted archive; nothing is dropped.
+
+    Several output files (``num_parts``, or None for a count by bytes) follow each other in key order.
+    """
+    return pack_frame(records.select("path", "content"), out, num_parts=num_parts, ordered=True)
 
 
 def newest_first() -> list[Column]:
@@ -105,7 +109,7 @@ def pack_per_source_dir(spark: SparkSession, landing_root: str, registry: DataFr
     header-only output file.
     Returns ``name -> (archive URI, output files)``.
     """
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     root = fs.qualify(landing_root)
     files = read_whole_files(spark, root, recursive=True)
     files = files.withColumn("_folder", F.split(relative_to("path", root), "/")[0])
@@ -138,7 +142,7 @@ def pack_daily_folders(spark: SparkSession, landing_root: str, out_root: str,
     written in parallel. Returns ``dir, day, date_folder, archive`` per
     archive written.
     """
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     root = fs.qualify(landing_root)
     files = read_whole_files(spark, root, recursive=True)
     rel = relative_to("path", root)
@@ -160,7 +164,7 @@ def pack_daily_folders(spark: SparkSession, landing_root: str, out_root: str,
 
 
 def pack_new_files(spark: SparkSession, src: str, archived: DataFrame, out: str,
-                   recursive: bool = True) -> str:
+                   recursive: bool = True, num_parts: int | None = 1) -> str:
     """Pack only the files whose (path, body) pair no archive holds yet, into one new archive.
 
     Bodies compare by length and SHA-256; archived rows are reduced to those
@@ -171,4 +175,4 @@ def pack_new_files(spark: SparkSession, src: str, archived: DataFrame, out: str,
              .distinct())
     fresh = (files.select("path", "content", n_bytes("content").alias("_n"), sha256_hex("content").alias("_h"))
              .join(known, ["path", "_n", "_h"], "left_anti"))
-    return pack_frame(fresh.select("path", "content"), out, num_parts=1)
+    return pack_frame(fresh.select("path", "content"), out, num_parts=num_parts)

@@ -43,8 +43,8 @@ def build_session(master: str | None = None, app_name: str = "packrat",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared filesystem. packrat only picks its own
-    (a fresh local folder) when the session names none, as in local runs.
+    On a cluster this must be a shared filesystem, so a session that names none
+    is an error there. In local mode packrat then picks a fresh local folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="packrat-ckpt-"))
         current = sc.getCheckpointDir()
@@ -74,13 +76,9 @@ LISTING_PARALLELISM = 256
 def listing_parallelism(spark: SparkSession, tasks: int = LISTING_PARALLELISM):
     """Tune file listing while the block runs; restore the settings after.
 
-    On a cluster, many paths are listed by a Spark job of at most ``tasks``
-    tasks. In local mode the executors share the driver's machine, so the
-    driver lists by itself, which avoids a job per listing level.
+    Many paths are listed by a Spark job of at most ``tasks`` tasks.
     """
     wanted = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
-    if spark.sparkContext.master.startswith("local"):
-        wanted["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(1 << 30)
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)

@@ -8,6 +8,7 @@ idempotent per file, so a retried task rewrites the same bytes.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -15,14 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packrat.fs import HadoopFs, parent_of
-from packrat.functions import n_bytes, sha256_hex
+from packrat.fs import SessionFs, parent_of
 
 REPORT_SCHEMA = "folder string, rel_path string, n_bytes bigint, sha256 string"
 
 
 def arrow_uri(uri: str) -> str:
-    """Hadoop spells local paths ``file:/x``; Arrow wants ``file:///x``."""
+    """Spark spells local paths ``file:/x``; Arrow wants ``file:///x``."""
     if uri.startswith("file:/") and not uri.startswith("file://"):
         return "file://" + uri[len("file:"):]
     return uri
@@ -35,7 +35,7 @@ def _file_writer(staging: str):
         filesystem, base = pafs.FileSystem.from_uri(arrow_uri(staging))
         made, last = set(), None
         for pdf in batches:
-            keep = []
+            keep, sizes, digests = [], [], []
             for folder, rel, body in zip(pdf["folder"], pdf["rel_path"], pdf["content"]):
                 first = (folder, rel) != last
                 last = (folder, rel)
@@ -49,7 +49,11 @@ def _file_writer(staging: str):
                     made.add(parent)
                 with filesystem.open_output_stream(target, compression=None) as out:
                     out.write(bytes(body))
-            yield pdf.loc[keep, ["folder", "rel_path", "n_bytes", "sha256"]]
+                with filesystem.open_input_stream(target, compression=None) as back:
+                    written = back.read()
+                sizes.append(len(written))
+                digests.append(hashlib.sha256(written).hexdigest())
+            yield pdf.loc[keep, ["folder", "rel_path"]].assign(n_bytes=sizes, sha256=digests)
     return write
 
 
@@ -64,17 +68,23 @@ def write_files(df: DataFrame, root: str, folder: Column, rel_path: Column,
     folder is assembled in a hidden staging folder and renamed into place
     when the job has finished, so a failed run exposes no partial folder.
 
-    Returns the written files as ``folder, rel_path, n_bytes, sha256``,
+    An empty ``rel_path``, or one that climbs out by ``..``, is an error before
+    anything is written. Returns ``folder, rel_path, n_bytes, sha256`` of the
+    files as read back after writing,
     materialized in the checkpoint folder.
     """
     from packrat.session import checkpoint_root
     spark = df.sparkSession
     checkpoint_root(spark)
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     root = fs.qualify(root)
     prefer = prefer or []
     rows = df.select(folder.alias("folder"), rel_path.alias("rel_path"), F.col("content"),
                      *[p.alias(f"_p{i}") for i, p in enumerate(prefer)])
+    outside = rows.where(F.col("rel_path").isNull() | (F.col("rel_path") == "")
+                         | F.concat(F.lit("/"), "rel_path", F.lit("/")).contains("/../")).select("rel_path").first()
+    if outside:
+        raise ValueError(f"not a path below the target folder: {outside.rel_path!r}")
     folders = [r.folder for r in rows.select("folder").distinct().collect()]
     for f in folders:
         if fs.exists(f"{root}/{f}"):
@@ -83,8 +93,7 @@ def write_files(df: DataFrame, root: str, folder: Column, rel_path: Column,
     order = [F.col("folder"), F.col("rel_path")] + [F.col(f"_p{i}").desc() for i in range(len(prefer))]
     placed = (rows.repartition("folder", "rel_path")
               .sortWithinPartitions(*order)
-              .select("folder", "rel_path", "content",
-                      n_bytes("content").alias("n_bytes"), sha256_hex("content").alias("sha256")))
+              .select("folder", "rel_path", "content"))
     try:
         report = placed.mapInPandas(_file_writer(staging), REPORT_SCHEMA).checkpoint(eager=True)
         for f in folders:

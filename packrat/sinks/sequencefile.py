@@ -1,13 +1,13 @@
 """SequenceFile archive writer.
 
-An archive is a folder holding ``part-r-00000`` ... ``part-r-<n-1>`` (Hadoop
-SequenceFiles, key ``Text`` = full path, value ``BytesWritable`` = body,
+An archive is a folder holding ``part-r-00000`` ... ``part-r-<n-1>``
+(SequenceFiles, key ``Text`` = full path, value ``BytesWritable`` = body,
 uncompressed) and a ``_SUCCESS`` marker.
 
 ``write_archives`` writes any number of archives in ONE Spark job: every
 output file of every archive is one Spark partition, placed by
 ``repartitionById`` and sorted inside the partition by key (Tungsten sort,
-spills to disk). Hadoop's own ``SequenceFileOutputFormat`` writes the parts
+spills to disk). The format's own ``SequenceFileOutputFormat`` writes the parts
 into a hidden staging folder; the driver then moves each part to its archive
 and renames each finished archive into place. A folder without ``_SUCCESS``
 is never an archive, and a complete archive is never overwritten.
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packrat.fs import HadoopFs, parallel, parent_of
+from packrat.fs import SessionFs, parallel, parent_of
 
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 BYTES_CLASS = "org.apache.hadoop.io.BytesWritable"
@@ -71,7 +71,7 @@ def write_archives(df: DataFrame, part_col: str, layouts: list[ArchiveLayout],
     if not layouts:
         return []
     spark = df.sparkSession
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     uris = parallel(fs.qualify, [l.uri for l in layouts])
     if len(set(uris)) != len(uris):
         raise ValueError("two archives share one target folder")
@@ -104,7 +104,7 @@ def _first_of_each_key(records):
 def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value_col, sort_cols,
                      first_per_key):
     spark = df.sparkSession
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     written = f"{staging}/parts"
     rows = (df.repartitionById(total, F.col(part_col).cast("int"))
             .sortWithinPartitions(*sort_cols)

@@ -3,16 +3,18 @@
 Each output file is read whole by one task (the minimum split size is set to
 the largest long), so the task can number its records in physical order;
 ``(archive, file_no, pos)`` then identifies every record exactly, repeated
-keys, empty bodies and unsorted files included. Files are read with Hadoop's
+keys, empty bodies and unsorted files included. Files are read with the format's
 own ``SequenceFileInputFormat``.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from packrat.fs import HadoopFs, base_name, glob_escape, parallel
+from packrat.fs import SessionFs, base_name, glob_escape, parallel
 from packrat.session import listing_parallelism
 from packrat.sinks.sequencefile import BYTES_CLASS, SUCCESS, TEXT_CLASS, part_number
 
@@ -26,10 +28,6 @@ RECORD_SCHEMA = StructType([
     StructField("content", BinaryType(), False),
 ])
 
-# Characters Hadoop treats as glob syntax or list separators in input paths.
-_UNSAFE = set("{}[]*?,\\")
-
-
 def _hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
@@ -39,7 +37,7 @@ def archive_files(spark: SparkSession, archive: str) -> list[tuple[str, str, int
 
     ``_SUCCESS``, checksum files and any other hidden name are skipped.
     """
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     archive = fs.qualify(archive)
     files = sorted((f for f in fs.list_dir(archive) if not f.is_dir and not _hidden(base_name(f.path))),
                    key=lambda f: base_name(f.path))
@@ -48,7 +46,7 @@ def archive_files(spark: SparkSession, archive: str) -> list[tuple[str, str, int
 
 def find_archives(spark: SparkSession, root: str) -> list[str]:
     """Archive folders below ``root``: folders holding ``_SUCCESS``, outside hidden folders."""
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     root = fs.qualify(root)
     found = set()
     for f in fs.list_files(root):
@@ -64,7 +62,7 @@ def read_archives(spark: SparkSession, archives: list[str], require_success: boo
     Output files are listed by one Spark listing over all folders (hidden
     names such as ``_SUCCESS`` and checksum files are skipped there).
     """
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     archives = parallel(fs.qualify, archives)
     if require_success:
         complete = parallel(lambda a: fs.exists(f"{a}/{SUCCESS}"), archives)
@@ -91,12 +89,14 @@ def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | No
     sc = spark.sparkContext
     if not files:
         return spark.createDataFrame(sc.emptyRDD(), RECORD_SCHEMA)
-    for _, uri, _ in files:
-        if _UNSAFE & set(uri):
-            raise ValueError(f"archive file names may not contain glob characters or commas: {uri}")
-    rdd = sc.newAPIHadoopFile(
-        ",".join(uri for _, uri, _ in files), SEQUENCEFILE_INPUT, TEXT_CLASS, BYTES_CLASS,
-        conf={"mapreduce.input.fileinputformat.split.minsize": str(2 ** 63 - 1)})
+    # The list of paths is parted by commas; a backslash makes the next character plain.
+    inputs = [re.sub(r"([\\,])", r"\\\1", glob_escape(uri)) for _, uri, _ in files]
+    # One listing thread keeps the splits in the order of the paths, which names their archives.
+    rdd = sc.newAPIHadoopRDD(
+        SEQUENCEFILE_INPUT, TEXT_CLASS, BYTES_CLASS,
+        conf={"mapreduce.input.fileinputformat.inputdir": ",".join(inputs),
+              "mapreduce.input.fileinputformat.list-status.num-threads": "1",
+              "mapreduce.input.fileinputformat.split.minsize": str(2 ** 63 - 1)})
     if rdd.getNumPartitions() != len(files):
         raise RuntimeError("expected one input split per archive output file")
     owners = [(archive, file_no) for archive, _, file_no in files]
@@ -106,7 +106,7 @@ def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | No
         for pos, (key, value) in enumerate(records):
             yield archive, file_no, pos, key, bytes(value)
 
-    # Rows come from Hadoop's reader with known types; skip per-row schema checks.
+    # Rows come from the format's reader with known types; skip per-row schema checks.
     return spark.createDataFrame(rdd.mapPartitionsWithIndex(number), RECORD_SCHEMA, verifySchema=False)
 
 
@@ -116,7 +116,7 @@ def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     Record order is not guaranteed across files; sort when order matters, or
     use ``read_archives`` to get each record's file and position.
     """
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     if fs.exists(f"{path.rstrip('/')}/{SUCCESS}"):
         archives = [path]
     else:

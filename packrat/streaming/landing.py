@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
-from packrat.fs import HadoopFs
+from packrat.fs import SessionFs
 from packrat.functions import hidden_reason
 from packrat.plans.pack import pack_frame
 from packrat.session import LISTING_PARALLELISM, listing_parallelism
@@ -45,7 +45,7 @@ def _below(path_col, root: str):
     return F.when(F.col(path_col).startswith(prefix), F.substring(path_col, len(prefix) + 1, 1 << 30))
 
 
-def _new_empty_files(spark: SparkSession, fs: HadoopFs, root: str, index: str, batch_id: int) -> DataFrame:
+def _new_empty_files(spark: SparkSession, fs: SessionFs, root: str, index: str, batch_id: int) -> DataFrame:
     mine = f"{index}/batch_id={batch_id}"
     if fs.exists(mine):
         return spark.read.parquet(mine).select("path")
@@ -62,10 +62,10 @@ def _new_empty_files(spark: SparkSession, fs: HadoopFs, root: str, index: str, b
     return spark.read.parquet(mine).select("path")
 
 
-def _pack_batch(root: str, out_root: str):
+def _pack_batch(root: str, out_root: str, num_parts: int | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fs = HadoopFs(spark)
+        fs = SessionFs(spark)
         target = f"{out_root}/{archive_name(batch_id)}"
         if fs.exists(target):
             return
@@ -73,19 +73,20 @@ def _pack_batch(root: str, out_root: str):
                  .select("path", "content"))
         empties = _new_empty_files(spark, fs, root, f"{out_root}/_empty_index", batch_id) \
             .select("path", F.lit(b"").cast("binary").alias("content"))
-        pack_frame(files.unionByName(empties), target, num_parts=1)
+        pack_frame(files.unionByName(empties), target, num_parts=num_parts)
     return handle
 
 
 def run_landing_pack_stream(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-                            listing_tasks: int = LISTING_PARALLELISM):
+                            listing_tasks: int = LISTING_PARALLELISM, num_parts: int | None = 1):
     """Pack every file that appeared in ``landing_root`` since the last run; returns when drained.
 
     ``listing_tasks`` caps the tasks Spark uses to list a batch's files while
-    this query runs; the session's own setting is restored afterwards.
+    this query runs; the session's own setting is restored afterwards. Each
+    archive has ``num_parts`` output files (None: a count by bytes).
     """
-    fs = HadoopFs(spark)
+    fs = SessionFs(spark)
     root = fs.qualify(landing_root)
     out_root = fs.qualify(out_root) if fs.exists(out_root) else out_root.rstrip("/")
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -94,7 +95,7 @@ def run_landing_pack_stream(spark: SparkSession, landing_root: str, out_root: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     with listing_parallelism(spark, listing_tasks):
         query = (reader.load(root).writeStream
-                 .foreachBatch(_pack_batch(root, out_root))
+                 .foreachBatch(_pack_batch(root, out_root, num_parts))
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
                  .start())

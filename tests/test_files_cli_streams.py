@@ -45,6 +45,49 @@ def test_extract_archives_round_trip(spark, scratch):
         extract_archives(recs, scratch + "/x")
 
 
+@pytest.mark.parametrize("rel", ["../../evil", "a/../../b", "", None])
+def test_extraction_never_leaves_its_folder(spark, scratch, rel):
+    rows = spark.createDataFrame([("ok", b"1"), (rel, b"2")], "rel string, content binary")
+    with pytest.raises(ValueError):
+        write_files(rows, scratch + "/x", F.lit("out"), F.col("rel"))
+    assert os.listdir(scratch) == []
+
+
+def test_records_keep_their_archive(spark, scratch):
+    """Many listing threads, and folders with characters that paths and globs treat as syntax."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    name = "mapreduce.input.fileinputformat.list-status.num-threads"
+    before = conf.get(name)
+    conf.set(name, "8")
+    try:
+        outs = [pack_frame(spark.createDataFrame([(f"k{i}", b"x")], "path string, content binary"),
+                           f"{scratch}/{i},a[{i}]{{b}}", num_parts=2) for i in range(8)]
+        for row in read_archives(spark, outs).collect():
+            assert f"/{row.path[1:]},a[" in row.archive
+    finally:
+        conf.set(name, before) if before else conf.unset(name)
+
+
+def test_cli_takes_generic_options(spark, scratch):
+    os.makedirs(scratch + "/in")
+    with open(scratch + "/conf.xml", "w") as out:
+        out.write("<configuration><property><name>a.b</name><value>c</value></property></configuration>")
+    options = ["-D", "x.y=z", "-Dq=1", "-conf", scratch + "/conf.xml"]
+    assert cli_main([*options, scratch + "/in", scratch + "/o"]) == 0
+    assert cli_main([*options, scratch + "/in"]) == 2
+
+
+def test_stream_drops_copies_among_spread_out_ids(spark, scratch):
+    """Two deliveries of the same made-up events, 100,000 ids apart each."""
+    at = datetime(2026, 10, 1)
+    events = spark.createDataFrame([(i * 100_000, "CLOSE", f"hdfs://n/landing/a/{i}", None, 1, at, at) for i in range(4000)],
+                                   S.EVENT_SCHEMA)
+    for _ in range(2):
+        events.coalesce(1).write.mode("append").parquet(scratch + "/in")
+        S.run_event_stream(spark, scratch + "/in", scratch + "/out", scratch + "/ck")
+    assert S.deduplicated_events(spark, scratch + "/out").count() == 4000
+
+
 def test_cli_exit_codes(spark, scratch):
     os.makedirs(scratch + "/in")
     with open(scratch + "/in/a", "wb") as fh:
