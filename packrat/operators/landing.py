@@ -128,8 +128,9 @@ FROM f WHERE modified_date > folder_date
 
 def merge_by_path(landed: DataFrame) -> DataFrame:
     """Every visible landed row (repeats kept) numbered in archive key order."""
-    rows = landed.select("path").where(is_visible("path"))
-    return with_global_position(rows, ["path"], "pos").select("pos", "path")
+    # The row number parts the copies of a path, so a path with very many is no single task's work.
+    rows = landed.select("path", F.monotonically_increasing_id().alias("copy")).where(is_visible("path"))
+    return with_global_position(rows, ["path", "copy"], "pos").select("pos", "path")
 
 
 MERGE_BY_PATH_SQL = """

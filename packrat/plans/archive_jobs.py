@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from packrat.fs import SessionFs
 from packrat.functions import date_folder_date, date_folder_prefix, n_bytes, sha256_hex
+from packrat.operators.archives import files_that_can_hold, with_digests
 from packrat.plans.pack import TARGET_PART_BYTES, ArchivePlan, assign_parts, pack_frame, part_count, write_planned
 from packrat.sinks.files import write_files
-from packrat.sinks.sequencefile import ArchiveLayout, write_archives
+from packrat.sinks.sequencefile import ArchiveLayout, part_name, write_archives
+from packrat.sources.sequencefile import read_sequencefiles
 from packrat.sources.whole_files import read_whole_files
 
 
@@ -176,3 +178,23 @@ def pack_new_files(spark: SparkSession, src: str, archived: DataFrame, out: str,
     fresh = (files.select("path", "content", n_bytes("content").alias("_n"), sha256_hex("content").alias("_h"))
              .join(known, ["path", "_n", "_h"], "left_anti"))
     return pack_frame(fresh.select("path", "content"), out, num_parts=num_parts)
+
+
+def lookup_keys(spark: SparkSession, ranges: DataFrame, paths: DataFrame) -> DataFrame:
+    """The newest archived body of each distinct ``path``: ``path, archive, file_no, n_bytes, sha256``.
+
+    ``ranges`` lists the output files as ``archive, location, file_no,
+    packed_at, min_key, max_key``, where ``location`` is the archive's folder.
+    Only files whose key range holds one of the paths are opened. Paths that no
+    archive holds have nulls; null paths are left out. The driver holds one
+    small row per opened file.
+    """
+    wanted = paths.where("path is not null").select("path").distinct()
+    opened = sorted((r.archive, f"{r.location}/{part_name(r.file_no)}", r.file_no) for r in
+                    ranges.join(files_that_can_hold(ranges, wanted), ["archive", "file_no"])
+                    .select("archive", "location", "file_no").collect())
+    found = (with_digests(read_sequencefiles(spark, opened)).join(wanted, "path")
+             .join(ranges.select("archive", "file_no", "packed_at"), ["archive", "file_no"]))
+    newest = found.groupBy("path").agg(F.max_by(F.struct("archive", "file_no", "n_bytes", "sha256"),
+                                                F.struct("packed_at", "archive", "file_no", "pos")).alias("newest"))
+    return wanted.join(newest, "path", "left").select("path", "newest.*")

@@ -140,6 +140,10 @@ def archive_key_index(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_key_index(_t(spark, folder, "archive_records"))
 
 
+def archive_access_report(spark: SparkSession, folder: str) -> DataFrame:
+    return A.archive_access_report(_t(spark, folder, "archive_records"), _t(spark, folder, "file_access"))
+
+
 def archive_diff(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_diff(_t(spark, folder, "landed_files"), _t(spark, folder, "archive_records"))
 

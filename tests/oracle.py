@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("landed_files", "archive_records", "file_events", "pack_jobs", "job_env", "source_dirs")
+TABLE_NAMES = ("landed_files", "archive_records", "file_events", "pack_jobs", "job_env", "source_dirs",
+               "lookup_requests", "file_access")
 
 
 def duck(folder: str):

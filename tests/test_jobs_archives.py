@@ -169,6 +169,9 @@ ARCHIVE_CASES = [
      A.LATEST_VERSIONS_SQL),
     ("archive_key_index", lambda s, d: A.archive_key_index(load_table(s, d, "archive_records")),
      A.ARCHIVE_KEY_INDEX_SQL),
+    ("archive_access_report", lambda s, d: A.archive_access_report(load_table(s, d, "archive_records"),
+                                                                   load_table(s, d, "file_access")),
+     A.ARCHIVE_ACCESS_REPORT_SQL),
     ("archive_diff", lambda s, d: A.archive_diff(load_table(s, d, "landed_files"),
                                                  load_table(s, d, "archive_records")), A.ARCHIVE_DIFF_SQL),
     ("report_diff", lambda s, d: A.report_diff(load_table(s, d, "landed_files"),
@@ -192,3 +195,29 @@ def test_unsorted_files_made_up(spark):
                                "archive string, file_no int, pos long, path string, packed_at timestamp, content binary")
     got = {(r.archive, r.file_no): (r.n_records, r.first_bad_pos) for r in A.unsorted_archive_files(df).collect()}
     assert got == {("a1", 1): (4, 3), ("a2", 0): (3, 2)}
+
+
+def test_files_that_can_hold_compares_every_range(spark):
+    names = "a b c d e f g".split()
+    ranges = [("x", i, low, high) for i, (low, high) in
+              enumerate((low, high) for low in names for high in names if low <= high)]
+    wanted = ["b", "b", "dd", "g", "zz", None]
+    found = A.files_that_can_hold(
+        spark.createDataFrame(ranges, "archive string, file_no int, min_key string, max_key string"),
+        spark.createDataFrame([(w,) for w in wanted], "path string"))
+    assert sorted(r.file_no for r in found.collect()) == [
+        i for _, i, low, high in ranges if any(w and low <= w <= high for w in wanted)]
+
+
+def test_access_report_made_up(spark):
+    """Owners and modes are made up for the test."""
+    access = [("open", "o", "g", "rw-r--r--"), ("own", "o", "g", "rw-------"), ("team", "o", "g", "rw-r-----"),
+              ("A", "o", "g", "rw-r-----"), ("B", "o", "g", "rw-r--r--"), ("C", "o", "h", "rw-r-----"),
+              ("D", "o", "h", "rw-------")]
+    records = [(a, p) for a in "ABCDE" for p in ("open", "own", "team", "gone")]
+    got = A.archive_access_report(spark.createDataFrame(records, "archive string, path string"),
+                                  spark.createDataFrame(access + access[:2], "path string, owner string, group_name string, mode string"))
+    assert {(r.archive, r.path): r.exposure for r in got.collect()} == {
+        ("A", "own"): "group", ("B", "own"): "everyone", ("B", "team"): "everyone", ("C", "own"): "group",
+        ("C", "team"): "group", **{(a, "gone"): "unknown" for a in "ABCDE"},
+        **{("E", p): "unknown" for p in ("open", "own", "team")}}

@@ -207,3 +207,11 @@ def test_glob_matches_folders_with_glob_characters(spark, scratch):
     _tree(scratch, {"g[1]/a": b"a", "x{y}/b": b"b", "back\\slash/c": b"c", "plain/d": b"d"})
     got = sorted(r.path[len("file:" + scratch) + 1:] for r in read_whole_files(spark, scratch + "/*").collect())
     assert got == ["back\\slash/c", "g[1]/a", "plain/d", "x{y}/b"]
+
+
+def test_glob_matches_at_several_depths(spark, scratch):
+    _tree(scratch, {"a/2026/11/01/x": b"1", "a/2026/11/y": b"2", "a/2026/10/z": b"3", "b/dt=2026-11-02/p/q": b"4",
+                    "b/dt=2026-11-02/e": b"", "b/dt=2026-11-02/_q": b"5", "b/dt=2026-12-02/r": b"6"})
+    files = read_whole_files(spark, scratch + "/*/{2026/11/*,dt=2026-11-*}", recursive=True)
+    assert sorted((r.path[len("file:" + scratch) + 1:], bytes(r.content)) for r in files.collect()) == [
+        ("a/2026/11/01/x", b"1"), ("a/2026/11/y", b"2"), ("b/dt=2026-11-02/e", b""), ("b/dt=2026-11-02/p/q", b"4")]
