@@ -184,7 +184,10 @@ def main_text(pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", ur
     removed = (open_blocks.join(template, ["host", "subtree"])
                .groupBy("row").agg(F.collect_set("subtree").alias("removed")))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], F.col("removed")), F.lit(False)))
-    return (parsed.join(removed, "row", "left")
+    # Pages whose whole text lies in articles lose nothing and need no shuffle.
+    is_open = F.exists("blocks", lambda b: F.size(b["inside"]) > 0)
+    open_pages = parsed.where(is_open).join(removed, "row", "left").select("id", "url", kept.alias("blocks"))
+    return (parsed.where(~is_open).select("id", "url", "blocks").unionByName(open_pages)
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col),
-                    F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
+                    F.array_join(F.transform("blocks", lambda b: b["text"]), " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
