@@ -66,9 +66,10 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
         return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
                         F.lit(">"))
 
-    revisit = F.col("first").isNotNull() & (F.col("first") != F.col("capture")) & (size >= min_revisit_bytes)
+    is_revisit = F.col("first").isNotNull() & (F.col("first") != F.col("capture")) & (size >= min_revisit_bytes)
+    revisit = F.col("revisit")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                    size.cast("string"), F.lit("\r\n\r\n"))
+                    F.col("size").cast("string"), F.lit("\r\n\r\n"))
     parts = r"^[^/]*//([^/?#]*)([^#]*)"
     asked = F.concat(F.lit("GET "), F.coalesce(F.regexp_extract("url", parts, 2), F.lit("")), F.lit(" HTTP/1.1\r\nHost: "),
                      F.coalesce(F.regexp_extract("url", parts, 1), F.lit("")), F.lit("\r\n\r\n"))
@@ -85,9 +86,12 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
                 F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit("")),
                 target, ("WARC-Concurrent-To", own)))
     total = pages.select(F.sum(F.octet_length(html_col)).alias("n")).first()["n"] or 0
-    # repartition() deals rows out evenly, whatever their payloads have in common.
-    (rows.join(first, ["digest", "part"], "left").withColumn("response_id", name("response", "capture"))
+    # repartition() deals rows out evenly, whatever their payloads have in common. Revisits leave theirs behind.
+    (rows.join(first, ["digest", "part"], "left")
+         .select("id", "url", "digest", "capture", "first", size.alias("size"), is_revisit.alias("revisit"),
+                 F.when(~is_revisit, F.col("html")).alias("html"))
          .repartition(total // ARCHIVE_BYTES + 1)
+         .withColumn("response_id", name("response", "capture"))
          .select(F.explode(records).alias("value"))
          .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
