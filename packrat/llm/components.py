@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packrat.session import checkpoint_root
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node, as ``node, component``.
@@ -23,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def fingerprint(pairs: DataFrame):
         return pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
+    checkpoint_root(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges = edges.checkpoint()
     before = fingerprint(edges)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packrat.llm.components import connected_components
+from packrat.session import checkpoint_root
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Candidate pairs cost less than the rows that look them up, which are shuffled.
@@ -153,6 +154,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     fingerprint 0. Every input row gives a row, repeated ids included; a null id
     is never the smallest unless a group has no other.
     """
+    checkpoint_root(docs.sparkSession)
     prints = docs.select(F.col(id_col).cast("bigint").alias("id"), simhash(text_col, shingle_words).alias("fp")).checkpoint()
     least = prints.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
     groups = connected_components(linked_fingerprints(least.select("fp"), max_bits))
