@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packrat.session import scratch_dir
+
 ARCHIVE_BYTES = 32 << 20
 _HOT_PARTS = 16
 
@@ -41,35 +43,41 @@ def _record(kind: Column, record_id: Column, date: Column, content_type: str, bl
 
 def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0,
                    id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
-    """Write every page as one capture to gzip-compressed WARC files of about ``ARCHIVE_BYTES``.
+    """Write every page as one capture to gzip-compressed WARC files of up to about ``ARCHIVE_BYTES``.
 
     Of pages whose payloads are equal and hold at least ``min_revisit_bytes``
     bytes, the one with the smallest id is the response; the others are revisits
     of it, without payload. A null payload counts as empty, a null url as none.
     Repeated rows are captures of their own; a null id sorts after all others.
+    ``pages`` is read twice and must give its rows in the same partitions each
+    time, as stored tables do.
     """
-    body = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
+    spark = pages.sparkSession
+    html = F.coalesce(F.col(html_col), F.lit(""))
     # Line breaks would end a header.
     url = F.regexp_replace(F.regexp_replace(F.col(url_col), "\r", "%0D"), "\n", "%0A")
-    rows = (pages.select(F.col(id_col).cast("bigint").alias("id"), url.alias("url"),
-                         F.coalesce(F.col(html_col), F.lit("")).alias("html"), base32_sha1(body).alias("digest"))
-            .withColumn("capture", F.struct(F.col("id").isNull().alias("last"), "id",
-                                            F.monotonically_increasing_id().alias("row")))
-            .withColumn("part", F.pmod(F.xxhash64("capture"), F.lit(_HOT_PARTS))))
-    size = F.octet_length("html")
-    first = (rows.where(size >= min_revisit_bytes).groupBy("digest")
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("id"), url.alias("url"),
+                        html.alias("html"), base32_sha1(F.encode(html, "UTF-8")).alias("digest"))
+    capture = F.struct(F.col("id").isNull().alias("last"), "id", "row").alias("capture")
+    # Which payloads are equal is settled without them, so that they are shuffled once.
+    listed = scratch_dir(spark, "payloads")
+    rows.select(capture, "digest", F.octet_length("html").cast("bigint").alias("size")).write.parquet(listed)
+    payloads = (spark.read.parquet(listed)
+                .withColumn("part", F.pmod(F.xxhash64("capture"), F.lit(_HOT_PARTS))))
+    first = (payloads.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
              .agg(F.min("capture").alias("first"), F.count("*").alias("n")).where("n > 1")
              .select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(_HOT_PARTS - 1))).alias("part")))
+    revisits = (payloads.join(first, ["digest", "part"]).where("first != capture")
+                .select("capture.row", "first"))
 
     def name(kind: str, capture: str) -> Column:
         digest = F.md5(F.concat_ws(":", F.lit(kind), F.lit(date), F.col(f"{capture}.id"), F.col(f"{capture}.row")))
         return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
                         F.lit(">"))
 
-    is_revisit = F.col("first").isNotNull() & (F.col("first") != F.col("capture")) & (size >= min_revisit_bytes)
-    revisit = F.col("revisit")
+    revisit = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                    F.col("size").cast("string"), F.lit("\r\n\r\n"))
+                    F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
     parts = r"^[^/]*//([^/?#]*)([^#]*)"
     asked = F.concat(F.lit("GET "), F.coalesce(F.regexp_extract("url", parts, 2), F.lit("")), F.lit(" HTTP/1.1\r\nHost: "),
                      F.coalesce(F.regexp_extract("url", parts, 1), F.lit("")), F.lit("\r\n\r\n"))
@@ -85,12 +93,13 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
         _record(F.lit("metadata"), name("metadata", "capture"), when, "application/warc-fields",
                 F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit("")),
                 target, ("WARC-Concurrent-To", own)))
-    total = pages.select(F.sum(F.octet_length(html_col)).alias("n")).first()["n"] or 0
-    # repartition() deals rows out evenly, whatever their payloads have in common. Revisits leave theirs behind.
-    (rows.join(first, ["digest", "part"], "left")
-         .select("id", "url", "digest", "capture", "first", size.alias("size"), is_revisit.alias("revisit"),
-                 F.when(~is_revisit, F.col("html")).alias("html"))
-         .repartition(total // ARCHIVE_BYTES + 1)
+    total = payloads.agg(F.sum("size")).first()[0] or 0
+    # With fewer partitions than the session's default the join would shuffle the payloads once more.
+    archives = max(total // ARCHIVE_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Row numbers are unique, so archives fill evenly, whatever their payloads have in common.
+    (rows.repartition(archives, "row")
+         .join(revisits.repartition(archives, "row").hint("shuffle_hash"), "row", "left")
+         .select("id", "url", "digest", "html", capture, "first")
          .withColumn("response_id", name("response", "capture"))
          .select(F.explode(records).alias("value"))
          .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
