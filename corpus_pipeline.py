@@ -7,6 +7,7 @@ the last return the columns of ``documents``; ``folder`` holds the other tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +56,19 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
+    """Token ids of every document; sorted by ``part, place`` they stand in the order of the mix.
+
+    Readers do not keep the order of stored rows, so each row carries its file's
+    number and its place in that file. Both are null for rows that come from no file.
+    """
     ranks = token_planes.default_tokenizer("byte_bpe_50k.tiktoken")
-    return (docs.select("doc_id", "source", byte_bpe.encode_ids("text", ranks, SPLIT_PATTERN).alias("ids"))
+    try:
+        stored = docs.metadataColumn("_metadata")
+        part, place = F.regexp_extract(stored["file_name"], r"part-(\d+)", 1).try_cast("int"), stored["row_index"]
+    except AnalysisException:
+        part, place = F.lit(None).cast("int"), F.lit(None).cast("bigint")
+    return (docs.select("doc_id", "source", part.alias("part"), place.alias("place"),
+                        byte_bpe.encode_ids("text", ranks, SPLIT_PATTERN).alias("ids"))
             .withColumn("n_tokens", F.size("ids").cast("bigint")))
 
 

@@ -91,3 +91,16 @@ def test_pipeline_stages_return_documents(spark, sf_dir):
         assert kept.schema.names == docs.schema.names and 0.5 * before < kept.count() <= before, name
         assert stage(spark, docs.limit(0), sf_dir).count() == 0
     assert corpus_pipeline.run(spark, sf_dir).where("n_tokens != size(ids)").count() == 0
+
+
+def test_encoded_documents_keep_the_order_of_the_mix(spark, scratch):
+    import corpus_pipeline
+
+    rows = [(i, "big" if i % 4 else "small", f"text {i} " * (1 + i % 9)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(7)
+    corpus_pipeline.mix(spark, docs, scratch).write.parquet(f"{scratch}/mixed")
+    stored = spark.read.parquet(f"{scratch}/mixed")
+    found = corpus_pipeline.encode(spark, stored, scratch).orderBy("part", "place").collect()
+    mixed = [r.doc_id for r in source_mix.mix_sources(docs).orderBy("mix.slot", "mix.offset").collect()]
+    assert [r.doc_id for r in found] == mixed
+    assert corpus_pipeline.encode(spark, docs, scratch).where("part is null and place is null").count() == len(rows)
