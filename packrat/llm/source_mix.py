@@ -1,64 +1,68 @@
 """Interleave sources so that every stretch of the result has their target weights.
 
-Each source's documents are cut into blocks. With weight w, block j of a source
-may start at slot floor(j / w) and must have its slot before ceil((j + 1) / w):
-its release time and deadline. Giving each slot to the released block with the
-earliest deadline keeps every source within one block of its weight at any time.
-The weights are fractions of ``CYCLE`` slots, so the schedule of one cycle repeats.
+Each source's documents are cut into pieces of half a block. The two lightest
+sources are merged in proportion to their weights, each piece as near its ideal
+place as whole numbers allow; the merged row then counts as one source, until one
+row is left. A piece's slot follows from its running number and the weights alone,
+so no error builds up, however long the result. A row that holds a source two
+merges later weighs at least twice as much as the source, so the roundings on the
+way up add to less than two pieces: every source stays within one block of its weight.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1_000
 BLOCK_CHARS = 100_000
+# Weights are whole numbers of this sum: off by less than a piece in 2 ** 40 slots.
+_WEIGHT_SUM = 1 << 40
 # Documents of a source are summed up in this many parts, and then within each.
 _SUM_PARTS = 1_024
 
 
-def cycle_slots(weights: dict[str | None, float], cycle: int = CYCLE) -> list[int]:
-    """Slots per cycle for each weight: at least one, ``cycle`` in all, as near as whole numbers allow."""
-    if not weights:
-        return []
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of at least as many slots")
-    total = sum(weights.values())
-    exact = [w / total * cycle for w in weights.values()]
-    slots = [max(1, int(e)) for e in exact]
-    while sum(slots) != cycle:
-        step = 1 if sum(slots) < cycle else -1
-        at = max((i for i in range(len(slots)) if slots[i] + step > 0), key=lambda i: step * (exact[i] - slots[i]))
-        slots[at] += step
-    return slots
+def merge_steps(weights: list[float]) -> list[list[dict[str, int]]]:
+    """For each weight the merges from its source up to the whole mix.
 
+    Item ``n`` of a row of weight ``own`` becomes item ``(n * both + shift) // own``
+    of the merged row of weight ``both``.
+    """
+    total = sum(weights)
+    heap = [(max(1, round(w / total * _WEIGHT_SUM)), i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    above: dict[int, tuple[dict[str, int], int]] = {}
+    for merged in range(len(weights), 2 * len(weights) - 1):
+        (a, first), (b, second) = heapq.heappop(heap), heapq.heappop(heap)
+        above[first] = {"own": a, "both": a + b, "shift": (a + b) // 2}, merged
+        above[second] = {"own": b, "both": a + b, "shift": (a + b - 1) // 2}, merged
+        heapq.heappush(heap, (a + b, merged))
+    found = []
+    for row in range(len(weights)):
+        steps = []
+        while row in above:
+            step, row = above[row]
+            steps.append(step)
+        found.append(steps)
+    return found
 
-def schedule(spark: SparkSession, slots: list[int]) -> DataFrame:
-    """One cycle as ``source_no, turn, slot``: the slot of each source's turn-th block."""
-    cycle = sum(slots)
-    counts = F.array(*map(F.lit, slots))
 
-    def next_block(state: Column, slot: Column) -> Column:
-        def candidate(count: Column, i: Column) -> Column:
-            turn = F.get(state["turns"], i)
-            release = F.floor(turn * cycle / count)
-            deadline = F.ceil((turn + 1) * cycle / count)
-            return F.when((turn < count) & (release <= slot),
-                          F.struct(deadline.alias("deadline"), i.alias("source_no"), turn.alias("turn"), slot.alias("slot")))
-        return F.array_min(F.transform(counts, candidate))
+def source_steps(spark: SparkSession, weights: dict[str | None, float]) -> DataFrame:
+    """``source, source_no, steps`` for every source, with the steps of ``merge_steps``."""
+    step = pa.struct([("own", pa.int64()), ("both", pa.int64()), ("shift", pa.int64())])
+    return spark.createDataFrame(pa.table({
+        "source": pa.array([None if name is None else str(name) for name in weights], pa.string()),
+        "source_no": pa.array(range(len(weights)), pa.int32()),
+        "steps": pa.array(merge_steps([*weights.values()]), pa.list_(step))}))
 
-    def give(state: Column, slot: Column) -> Column:
-        chosen = next_block(state, slot)
-        return F.struct(
-            F.transform(state["turns"], lambda n, i: n + (i == chosen["source_no"]).cast("int")).alias("turns"),
-            F.concat(state["given"], F.array(F.struct(chosen["source_no"].alias("source_no"), chosen["turn"].alias("turn"),
-                                                      slot.alias("slot")))).alias("given"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(slots)).alias("turns"),
-                     F.array().cast("array<struct<source_no: int, turn: int, slot: int>>").alias("given"))
-    given = F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, give, lambda state: state["given"])
-    return spark.range(1).select(F.explode(given).alias("turn")).select("turn.*")
+def slot_of(piece: Column, steps: Column) -> Column:
+    """The slot in the whole mix of a source's piece with this running number."""
+    wide = "decimal(19,0)"
+    return F.aggregate(steps, piece.cast("bigint"), lambda n, step: F.call_function(
+        "div", n.cast(wide) * step["both"].cast("decimal(18,0)") + step["shift"].cast(wide), step["own"].cast(wide)))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, temper: float = 0.7,
@@ -71,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     small sources. Within a source, documents follow each other in an order
     drawn from their id. A source that has run out leaves its slots empty, so
     the others keep their weights among each other, and no row is dropped or
-    repeated. Documents longer than a block take up the slots of several. Rows
+    repeated. Documents longer than half a block take up several slots. Rows
     without a source form one of their own; every source needs a weight. A column
     named ``mix`` is replaced.
     """
@@ -84,31 +88,26 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
                    for r in sorted(found, key=lambda r: (r["source"] is None, r["source"]))}
     if not weights:
         return docs.withColumn("mix", F.lit(None).cast("struct<slot: bigint, offset: bigint>"))
-    slots = cycle_slots(weights)
-    numbers = F.create_map(*(F.lit(x) for i, name in enumerate(weights) if name is not None for x in (name, i)),
-                           *([] if any(name is not None for name in weights) else [F.lit(""), F.lit(-1)]))
-    number = F.when(F.col(source_col).isNull(), F.lit([*weights].index(None) if None in weights else None).cast("int")
-                    ).otherwise(F.element_at(numbers, F.col(source_col).cast("string")))
+    sources = source_steps(spark, weights)
+    named = docs.join(F.broadcast(sources.select(F.col("source").alias("_mix_name"), F.col("source_no").alias("_mix_no"))),
+                      F.col(source_col).cast("string").eqNullSafe(F.col("_mix_name")), "left")
     order = F.xxhash64(F.lit(7), id_col)
-    rows = docs.select(
-        "*", F.coalesce(number, F.raise_error(F.lit("a source has no weight")).cast("int")).alias("_mix_source"),
+    rows = named.select(
+        *(F.col(f"`{c}`") for c in docs.columns),
+        F.coalesce("_mix_no", F.raise_error(F.lit("a source has no weight")).cast("int")).alias("_mix_source"),
         F.pmod(F.shiftrightunsigned(order, 32), F.lit(_SUM_PARTS)).alias("_mix_part"),
         order.alias("_mix_order"), size.alias("_mix_size"))
-    # Characters before each part of a source: at most CYCLE * _SUM_PARTS rows, whatever the input's size.
+    # Characters before each part of a source: at most _SUM_PARTS rows a source, whatever the input's size.
     ahead = (rows.groupBy("_mix_source", "_mix_part").agg(F.sum("_mix_size").alias("n"))
              .select("_mix_source", "_mix_part", (F.sum("n").over(
                  Window.partitionBy("_mix_source").orderBy("_mix_part")) - F.col("n")).alias("_mix_ahead")))
     within = (Window.partitionBy("_mix_source", "_mix_part").orderBy("_mix_order", id_col, "_mix_size")
               .rowsBetween(Window.unboundedPreceding, -1))
-    turns = schedule(spark, slots).select(F.col("source_no").alias("_mix_source"), F.col("turn").alias("_mix_turn"),
-                                          F.col("slot").alias("_mix_slot"))
-    block = F.floor(F.col("_mix_offset") / block_chars)
-    quota = F.element_at(F.array(*map(F.lit, slots)), F.col("_mix_source") + 1)
-    slot = F.floor(block / quota) * sum(slots) + F.col("_mix_slot")
+    steps = sources.select(F.col("source_no").alias("_mix_source"), F.col("steps").alias("_mix_steps"))
+    piece = F.floor(F.col("_mix_offset") * 2 / block_chars)
     return (rows.withColumn("_mix_before", F.coalesce(F.sum("_mix_size").over(within), F.lit(0)))
             .join(F.broadcast(ahead), ["_mix_source", "_mix_part"])
             .withColumn("_mix_offset", F.col("_mix_before") + F.col("_mix_ahead"))
-            .withColumn("_mix_turn", F.pmod(block, quota.cast("bigint")).cast("int"))
-            .join(F.broadcast(turns), ["_mix_source", "_mix_turn"])
+            .join(F.broadcast(steps), "_mix_source")
             .select(*(F.col(f"`{c}`") for c in docs.columns),
-                    F.struct(slot.alias("slot"), F.col("_mix_offset").alias("offset")).alias("mix")))
+                    F.struct(slot_of(piece, F.col("_mix_steps")).alias("slot"), F.col("_mix_offset").alias("offset")).alias("mix")))

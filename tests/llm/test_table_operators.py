@@ -5,20 +5,31 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from packrat.llm import source_mix, vector_search, warc_captures
 from packrat.llm.components import connected_components
 
 
-def test_schedule_stays_within_one_block(spark):
-    slots = source_mix.cycle_slots({"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, cycle=97)
-    given = source_mix.schedule(spark, slots).collect()
-    assert sum(slots) == 97 and sorted(r.slot for r in given) == list(range(97))
-    counts = [0] * len(slots)
-    for row in sorted(given, key=lambda r: r.slot):
-        assert row.turn == counts[row.source_no]
-        counts[row.source_no] += 1
-        assert all(abs(n - w * (row.slot + 1) / 97) < 1 for n, w in zip(counts, slots))
+def test_sources_stay_within_one_block_however_long_the_mix(spark):
+    tempered = {f"s{i}": (i + 1) ** 2.3 for i in range(20)}
+    for weights in ({"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, {"a": 0.50477, "b": 0.49518, "rare": 0.00005}, tempered, {"a": 1.0}):
+        total, length = sum(weights.values()), 60_000
+        pieces = (source_mix.source_steps(spark, weights).withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(length))))
+                  .select("source_no", "piece", source_mix.slot_of(F.col("piece"), F.col("steps")).alias("slot"))
+                  .where(F.col("slot") < length).toPandas().sort_values("slot"))
+        assert (pieces.slot.to_numpy() == np.arange(length)).all()
+        for no, weight in enumerate(weights.values()):
+            own = pieces.source_no.to_numpy() == no
+            assert (pieces.piece.to_numpy()[own] == np.arange(own.sum())).all()
+            # Two pieces are one block.
+            assert np.abs(np.cumsum(own) - weight / total * np.arange(1, length + 1)).max() < 2
+
+
+def test_more_than_a_thousand_sources_can_be_mixed(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('s', id % 1500) as source", "repeat('x', 99) as text")
+    found = source_mix.mix_sources(docs, block_chars=200).orderBy("mix.slot").collect()
+    assert len({r.doc_id for r in found}) == 6000 and len({r.source for r in found[:1500]}) > 1000
 
 
 def test_mix_keeps_all_rows_and_the_weights(spark):
