@@ -30,7 +30,7 @@ BLOCK_TAGS = frozenset("""address article blockquote body caption center dd deta
     h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
                        ) | FURNITURE_TAGS
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TAGS = frozenset("script style noscript template iframe svg textarea title".split())
+RAW_TAGS = frozenset("script style noscript template iframe textarea title".split())
 # An opening tag ends an open element of these tags, up to the nearest of the limits.
 CLOSES = {tag: ({"p"}, {"td", "th", "button"}) for tag in BLOCK_TAGS - {"html", "body"}} | {
     "li": ({"li", "p"}, {"ul", "ol"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
@@ -38,6 +38,12 @@ CLOSES = {tag: ({"p"}, {"td", "th", "button"}) for tag in BLOCK_TAGS - {"html",
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
                     re.S)
+# Start and end tags that end an open svg element; svg has titles, styles and scripts of its own.
+_ENDS_SVG = BLOCK_TAGS - {"title", "style", "script"} | set(
+    "b big br code em embed i img ruby s small span strike strong sub sup tt u var".split())
+# A slash before the closing bracket, unless it ends an unquoted value.
+_SELF_CLOSED = re.compile(r"""(?:^|\s|["']|(?:^|[\s"'])[^\s"'=]+)/\Z""")
+_FOREIGN_END = re.compile(r"</foreignobject(?=[\s/>])[^>]*>?", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?=[\s=/>]|\Z)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _WORD = re.compile(r"[a-z0-9]+")
 
@@ -53,6 +59,25 @@ def _is_furniture(tag: str, attributes: str) -> bool:
     return False
 
 
+def _svg_end(source: str, at: int) -> int:
+    """Where the svg element opened before ``at`` ends: behind its end tag, or before the first HTML tag outside foreign objects."""
+    depth = 1
+    while token := _TOKEN.search(source, at):
+        at = token.end()
+        ending, tag, attributes = token.groups()
+        tag = (tag or "").lower()
+        if tag == "svg":
+            depth += -1 if ending else not _SELF_CLOSED.search(attributes)
+            if not depth:
+                return at
+        elif tag == "foreignobject" and not ending:
+            end = _FOREIGN_END.search(source, at)
+            at = end.end() if end else at
+        elif tag in _ENDS_SVG:
+            return token.start()
+    return len(source)
+
+
 class _Element:
     __slots__ = ("tag", "dropped", "article", "parts", "number")
 
@@ -132,6 +157,9 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
             close(depth)
         if tag in VOID_TAGS:
             continue
+        if tag == "svg":
+            at = at if _SELF_CLOSED.search(attributes) else _svg_end(source, at)
+            continue
         if tag in RAW_TAGS:
             end = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)

@@ -212,3 +212,14 @@ def test_main_text(spark):
     assert (text[20], text[21], text[22]) == ("", "", "Home News")
     assert text[23] == "Title One two three four 4 < 5" and text[24] == "all"
     assert main_text.main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def page_text(source: str) -> str:
+    return " ".join(block["text"] for block in main_text.read_page(source)[0])
+
+
+def test_main_text_goes_on_behind_an_open_svg():
+    assert page_text("<p>one <svg class='i' /> two</p><p>three</p><svg><text>label</text></svg>") == "one two three"
+    assert page_text("<svg/><p>one</p>") == page_text("<div><svg viewBox=0/><path d='M0'/></div><p>one</p>") == "one"
+    assert page_text("<p>one</p><svg><title>icon</title><path><p>two</p><svg></svg><p>three") == "one two three"
+    assert page_text("<svg><foreignObject><div>label</div></foreignObject><svg></svg><text>x</text></svg><p>one") == "one"
