@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,12 +21,15 @@ from packrat.session import scratch_dir
 # Elements that never hold article text.
 FURNITURE_TAGS = frozenset("""head nav header footer aside form script style noscript template iframe object svg
     canvas button select textarea dialog menu title""".split())
-# Words in an element's class, id or role that mark page furniture.
+# Names in an element's class, id or role that mark page furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo
     promotion banner nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside
     complementary contentinfo search cookie cookies consent gdpr notice notices notification alert popup modal dialog
     overlay newsletter subscribe signup login comment comments respond disqus share sharing social related
     recommended widget toolbar pagination pager""".split())
+# Words that such names are combined with, as in "cookie-bar". Others change the meaning: "no-sidebar", "social-science".
+FURNITURE_PARTS = frozenset("""area articles bar block box button buttons container icons inner item items links list posts
+    section site wrap wrapper""".split())
 BLOCK_TAGS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure
     h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
                        ) | FURNITURE_TAGS
@@ -45,18 +49,25 @@ _ENDS_SVG = BLOCK_TAGS - {"title", "style", "script"} | set(
 _SELF_CLOSED = re.compile(r"""(?:^|\s|["']|(?:^|[\s"'])[^\s"'=]+)/\Z""")
 _FOREIGN_END = re.compile(r"</foreignobject(?=[\s/>])[^>]*>?", re.I)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?=[\s=/>]|\Z)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
-_WORD = re.compile(r"[a-z0-9]+")
 
+# How an element left the text: by its class, id or role, or by its tag or for being hidden.
+_BY_NAME, _BY_TAG = 1, 2
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+
+def _names_furniture(name: str) -> bool:
+    words = [w for w in re.split("[-_]+", name) if w and not w.isdigit()]
+    return not FURNITURE_NAMES.isdisjoint(words) and all(w in FURNITURE_NAMES or w in FURNITURE_PARTS for w in words)
+
+
+def _furniture(tag: str, attributes: str) -> int:
     if tag in FURNITURE_TAGS:
-        return True
+        return _BY_TAG
     if not attributes or tag in ("html", "body"):
-        return False
-    for name, value in _NAMES.findall(attributes):
-        if name.lower() == "hidden" or not FURNITURE_NAMES.isdisjoint(_WORD.findall(value.lower())):
-            return True
-    return False
+        return 0
+    found = _NAMES.findall(attributes)
+    if any(name.lower() == "hidden" for name, _ in found):
+        return _BY_TAG
+    return _BY_NAME if any(_names_furniture(n) for _, value in found for n in value.strip("\"'").lower().split()) else 0
 
 
 def _svg_end(source: str, at: int) -> int:
@@ -79,10 +90,11 @@ def _svg_end(source: str, at: int) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "parts", "number")
+    __slots__ = ("tag", "dropped", "article", "spared", "parts", "number")
 
-    def __init__(self, tag, dropped, article, number):
-        self.tag, self.dropped, self.article, self.parts, self.number = tag, dropped, article, [], number
+    def __init__(self, tag, dropped, article, spared, number):
+        self.tag, self.dropped, self.article, self.spared = tag, dropped, article, spared
+        self.parts, self.number = [], number
 
 
 def read_page(source: str | None) -> tuple[list[dict], list[int]]:
@@ -90,17 +102,19 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
 
     Each block has its ``text`` and ``inside``, the hashes of the subtrees that
     hold it. Where a page has an ``article`` or ``main`` element, only blocks in
-    such elements count as text. Unclosed and misnested elements end where a
+    such elements count as text. A ``main`` counts whatever the names around it. An
+    ``article`` under a name of page furniture may be a comment or a teaser: it counts
+    if the page has no other article and less text elsewhere. Unclosed and misnested elements end where a
     browser would end them; a tag cut off at the end of the page is no text.
     """
     import xxhash
 
     source = source or ""
-    root = _Element("", False, False, 0)
+    root = _Element("", 0, False, 0, 0)
     stack, closed = [root], {}
-    blocks: list[tuple[str, list[int], bool]] = []
+    blocks: list[tuple[str, list[int], bool, int]] = []
     words: list[str] = []
-    count, has_article = 0, False
+    count, has_main, has_article = 0, False, False
 
     def flush():
         text = " ".join("".join(words).split())
@@ -111,7 +125,7 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
                 if not e.article:
                     e.parts.append(text)
             if not top.dropped:
-                blocks.append((text, [e.number for e in stack[1:] if not e.article], top.article))
+                blocks.append((text, [e.number for e in stack[1:] if not e.article], top.article, top.spared))
 
     def close(depth: int):
         while len(stack) > depth:
@@ -165,18 +179,31 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
             at = end.end() if end else len(source)
             continue
         above = stack[-1]
-        dropped = above.dropped or _is_furniture(tag, attributes)
-        article = above.article or (not dropped and tag in ("article", "main"))
-        has_article |= article
+        dropped, spared = max(above.dropped, _furniture(tag, attributes)), above.spared
+        if dropped == _BY_NAME and tag == "main" and not above.article:
+            dropped = spared = 0
+        elif dropped == _BY_NAME and tag == "article" and not spared:
+            dropped, spared = 0, count + 1
+        article = above.article or (not dropped and not spared and tag in ("article", "main"))
+        has_main |= article
+        has_article |= tag == "article" and not dropped and not spared
         if tag in BLOCK_TAGS or dropped != above.dropped:
             if tag not in BLOCK_TAGS:
                 flush()
             count += 1
-            stack.append(_Element(tag, dropped, article, count))
+            stack.append(_Element(tag, dropped, article, spared, count))
     flush()
     close(1)
+    elsewhere, lengths = 0, Counter()
+    for text, _, article, spared in blocks:
+        if spared:
+            lengths[spared] += len(text)
+        elif article or not has_main:
+            elsewhere += len(text)
+    counted = {n for n, length in lengths.items() if length > elsewhere and not has_article}
     kept = [{"text": text, "inside": [closed[n] for n in inside if n in closed and not article]}
-            for text, inside, article in blocks if article or not has_article]
+            for text, inside, article, spared in blocks
+            if (spared in counted if spared else article or not has_main)]
     return kept, sorted(set(closed.values()))
 
 

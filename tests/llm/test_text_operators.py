@@ -223,3 +223,19 @@ def test_main_text_goes_on_behind_an_open_svg():
     assert page_text("<svg/><p>one</p>") == page_text("<div><svg viewBox=0/><path d='M0'/></div><p>one</p>") == "one"
     assert page_text("<p>one</p><svg><title>icon</title><path><p>two</p><svg></svg><p>three") == "one two three"
     assert page_text("<svg><foreignObject><div>label</div></foreignObject><svg></svg><text>x</text></svg><p>one") == "one"
+
+
+def test_main_text_drops_whole_names_only():
+    for name in ("content no-sidebar", "post comments-open", "social-science", "has-header"):
+        assert page_text(f"<div class='{name}'>one</div>") == page_text(f"<article class='{name}'>one</article>") == "one"
+    for name in ("x sidebar", "cookie-bar", "related_posts", "ad-2"):
+        assert page_text(f"<div class='{name}'>buy</div><p>one</p>") == "one"
+
+
+def test_main_text_keeps_the_article_under_a_name_of_furniture():
+    assert page_text("<div class='widget'>ad<main>one<p class='ad'>buy</p></main></div><p>menu</p>") == "one"
+    assert page_text("<div class='banner'><article class='promo'>one</article></div>") == "one"
+    assert page_text("<main><div class='widget'><article>one</article></div></main>") == "one"
+    comments = "<div class='comments'><article>a long comment on it</article></div>"
+    assert page_text(f"<article>one</article>{comments}") == page_text(f"<main><article>one</article>{comments}</main>") == "one"
+    assert page_text(f"<p>{'word ' * 9}</p>{comments}") == ("word " * 9).strip()
