@@ -2,8 +2,9 @@
 
 Pages of one site repeat their menus, banners and notices. Every element
 subtree outside a page's article is hashed; Spark counts on how many pages of a
-host each hash occurs, and subtrees that many pages share are deleted. Elements
-whose tag, role or class says that they are no article text go in any case.
+host each hash occurs, and subtrees that a large share of them hold are deleted.
+Pages of a host with the same text count as one, so copies do not delete each other.
+Elements whose tag, role or class says that they are no article text go in any case.
 """
 
 from __future__ import annotations
@@ -208,13 +209,13 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
 
 
 def main_text(pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", url_col: str = "url",
-              html_col: str = "html") -> DataFrame:
+              html_col: str = "html", min_share: float = 0.2) -> DataFrame:
     """One row per page: its id and url, ``text`` and ``n_chars``.
 
     Blocks are joined by one space, in page order; white space inside a block
-    becomes one space. A subtree goes when at least ``min_pages`` pages of its
-    host hold it. Pages without a url form one host; null html gives an empty
-    text; repeated rows are kept, each with its text.
+    becomes one space. A subtree goes when at least ``min_pages`` different pages
+    of its host hold it, and at least ``min_share`` of them. Pages without a url
+    form one host; null html gives an empty text; repeated rows are kept, each with its text.
     """
     @F.arrow_udf("blocks array<struct<text: string, inside: array<bigint>>>, subtrees array<bigint>")
     def read(sources: pa.Array) -> pa.Array:
@@ -228,21 +229,22 @@ def main_text(pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", ur
     path = scratch_dir(spark, "pages")
     (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"),
                   read.asNondeterministic()(html_col).alias("page"))
-          .select(F.monotonically_increasing_id().alias("row"), "id", "url", "host", "page.*")
+          .select("id", "url", "host", "page.*", F.xxhash64("page.blocks.text").alias("content"))
           .write.parquet(path))
     parsed = spark.read.parquet(path)
-    # Only pages without an article hold blocks inside counted subtrees.
-    open_blocks = (parsed.select("row", "host", F.array_distinct(F.flatten("blocks.inside")).alias("inside"))
-                   .select("row", "host", F.explode("inside").alias("subtree")))
-    template = (parsed.select("host", F.explode("subtrees").alias("subtree"))
-                .groupBy("host", "subtree").count().where(F.col("count") >= min_pages).drop("count"))
-    removed = (open_blocks.join(template, ["host", "subtree"])
-               .groupBy("row").agg(F.collect_set("subtree").alias("removed")))
+    different = parsed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
+    hosts = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    shared = (different.select("host", F.explode("subtrees").alias("subtree"))
+              .groupBy("host", "subtree").count().where(F.col("count") >= min_pages))
+    # The share bounds a host's list, however many pages it has. Stored, the lists have a known
+    # size, and as long as they are small the pages meet them without a shuffle.
+    path = scratch_dir(spark, "templates")
+    (shared.join(hosts, "host").where(F.col("count") >= min_share * F.col("n_pages"))
+     .groupBy("host").agg(F.collect_list("subtree").alias("template")).write.parquet(path))
+    removed = F.array_intersect(F.flatten("blocks.inside"), "template")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["inside"], F.col("removed")), F.lit(False)))
-    # Pages whose whole text lies in articles lose nothing and need no shuffle.
-    is_open = F.exists("blocks", lambda b: F.size(b["inside"]) > 0)
-    open_pages = parsed.where(is_open).join(removed, "row", "left").select("id", "url", kept.alias("blocks"))
-    return (parsed.where(~is_open).select("id", "url", "blocks").unionByName(open_pages)
+    return (parsed.join(spark.read.parquet(path), "host", "left").withColumn("removed", removed)
+            .select("id", "url", kept.alias("blocks"))
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col),
                     F.array_join(F.transform("blocks", lambda b: b["text"]), " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -239,3 +239,11 @@ def test_main_text_keeps_the_article_under_a_name_of_furniture():
     comments = "<div class='comments'><article>a long comment on it</article></div>"
     assert page_text(f"<article>one</article>{comments}") == page_text(f"<main><article>one</article>{comments}</main>") == "one"
     assert page_text(f"<p>{'word ' * 9}</p>{comments}") == ("word " * 9).strip()
+
+
+def test_main_text_keeps_copies_and_what_few_pages_of_a_large_host_share(spark):
+    rows = [(i, "http://copies.org/%d" % i, "<div>One text<p>in full</div>") for i in range(15)]
+    rows += [(100 + i, "http://large.org/%d" % i, f"<div>Menu</div><p>text {i}</p>" + "<p>Thanks!</p>" * (i < 26)) for i in range(320)]
+    text = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(text[i] == "One text in full" for i in range(15))
+    assert all(text[100 + i] == f"text {i}" + " Thanks!" * (i < 26) for i in range(320))
