@@ -1,7 +1,7 @@
 """Main text of web pages: site templates and page furniture removed.
 
 Pages of one site repeat their menus, banners and notices. Every element
-subtree outside a page's article is hashed; Spark counts on how many pages of a
+subtree, inside a page's article too, is hashed; Spark counts on how many pages of a
 host each hash occurs, and subtrees that a large share of them hold are deleted.
 Pages of a host with the same text count as one, so copies do not delete each other.
 Elements whose tag, role or class says that they are no article text go in any case.
@@ -53,6 +53,8 @@ _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?=[\s=/>]|\Z)\s*(?:=\s*("
 
 # How an element left the text: by its class, id or role, or by its tag or for being hidden.
 _BY_NAME, _BY_TAG = 1, 2
+# These hold all of a page's text, so different pages cannot share them.
+_WHOLE_PAGE = ("", "html", "body")
 
 
 def _names_furniture(name: str) -> bool:
@@ -99,10 +101,10 @@ class _Element:
 
 
 def read_page(source: str | None) -> tuple[list[dict], list[int]]:
-    """A page's text blocks in order, and the hashes of its element subtrees outside articles.
+    """A page's text blocks in order, and the hashes of its other element subtrees.
 
-    Each block has its ``text`` and ``inside``, the hashes of the subtrees that
-    hold it. Where a page has an ``article`` or ``main`` element, only blocks in
+    Each block has its ``text`` and ``inside``, the hashes of the subtrees below
+    the body that hold it. Where a page has an ``article`` or ``main`` element, only blocks in
     such elements count as text. A ``main`` counts whatever the names around it. An
     ``article`` under a name of page furniture may be a comment or a teaser: it counts
     if the page has no other article and less text elsewhere. Unclosed and misnested elements end where a
@@ -123,15 +125,15 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
         if text:
             top = stack[-1]
             for e in stack:
-                if not e.article:
+                if e.tag not in _WHOLE_PAGE:
                     e.parts.append(text)
             if not top.dropped:
-                blocks.append((text, [e.number for e in stack[1:] if not e.article], top.article, top.spared))
+                blocks.append((text, [e.number for e in stack if e.tag not in _WHOLE_PAGE], top.article, top.spared))
 
     def close(depth: int):
         while len(stack) > depth:
             e = stack.pop()
-            if e.parts and not e.article:
+            if e.parts:
                 key = xxhash.xxh64_intdigest(f"{e.tag}\n" + "\n".join(e.parts))
                 closed[e.number] = key - (1 << 64) if key >= 1 << 63 else key
 
@@ -202,10 +204,10 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
         elif article or not has_main:
             elsewhere += len(text)
     counted = {n for n, length in lengths.items() if length > elsewhere and not has_article}
-    kept = [{"text": text, "inside": [closed[n] for n in inside if n in closed and not article]}
+    kept = [{"text": text, "inside": [closed[n] for n in inside if n in closed]}
             for text, inside, article, spared in blocks
             if (spared in counted if spared else article or not has_main)]
-    return kept, sorted(set(closed.values()))
+    return kept, sorted(set(closed.values()).difference(*(b["inside"] for b in kept)))
 
 
 def main_text(pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", url_col: str = "url",
@@ -232,7 +234,8 @@ def main_text(pages: DataFrame, min_pages: int = 10, id_col: str = "page_id", ur
           .select("id", "url", "host", "page.*", F.xxhash64("page.blocks.text").alias("content"))
           .write.parquet(path))
     parsed = spark.read.parquet(path)
-    different = parsed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
+    subtrees = F.array_union(F.flatten("blocks.inside"), "subtrees")
+    different = parsed.groupBy("host", "content").agg(F.min(subtrees).alias("subtrees"))
     hosts = parsed.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
     shared = (different.select("host", F.explode("subtrees").alias("subtree"))
               .groupBy("host", "subtree").count().where(F.col("count") >= min_pages))

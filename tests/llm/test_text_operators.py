@@ -247,3 +247,11 @@ def test_main_text_keeps_copies_and_what_few_pages_of_a_large_host_share(spark):
     text = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert all(text[i] == "One text in full" for i in range(15))
     assert all(text[100 + i] == f"text {i}" + " Thanks!" * (i < 26) for i in range(320))
+
+
+def test_main_text_drops_what_recurs_inside_articles(spark):
+    related = "<div class='x7'><p>Read on</p><ul><li>One</li><li>Two</li></ul></div>"
+    rows = [(i, "http://a.org/%d" % i, f"<{tag}><p>text {i}</p>{related}<p>end {i}</p></{tag}>")
+            for i in range(30) for tag in [("article", "main")[i % 2]]]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 30 and all(r.text == f"text {r.page_id} end {r.page_id}" for r in found)
