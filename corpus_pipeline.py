@@ -30,14 +30,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest id.
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
 
-    Of rows that share an id, one is kept; documents without an id all stay.
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    They are stored with it, as a second reading could number them otherwise.
     """
-    groups = simhash_groups.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")).select(docs.columns))
+    path = scratch_dir(spark, "numbered")
+    (docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+     .write.parquet(path))
+    rows = spark.read.parquet(path)
+    groups = simhash_groups.near_duplicate_groups(rows.select("row", "doc.text"), shingle_words=3, max_bits=3, id_col="row")
+    first = (groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")).select("first.row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -115,3 +115,12 @@ def test_encoded_documents_keep_the_order_of_the_mix(spark, scratch):
     mixed = [r.doc_id for r in source_mix.mix_sources(docs).orderBy("mix.slot", "mix.offset").collect()]
     assert [r.doc_id for r in found] == mixed
     assert corpus_pipeline.encode(spark, docs, scratch).where("part is null and place is null").count() == len(rows)
+
+
+def test_near_duplicates_go_whatever_their_ids(spark, scratch):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (1, two), (5, two), (None, three), (None, three), (7, one), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, 1), (two, 1), (three, None)])
