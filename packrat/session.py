@@ -6,7 +6,7 @@ import os
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every packrat job relies on: UTC session time, AQE for runtime
 # re-planning, and whole-file reads that never skip corrupt or missing files.
@@ -67,6 +67,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written once to a new folder under the shared checkpoint root, and read from there.
+
+    This cuts the plan as a checkpoint does, but computes the rows only once.
+    """
+    path = scratch_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # Spark lists many explicit paths with a job of min(paths, this) tasks; its
 # default (10000) starts one task per path for a few thousand paths.
 LISTING_PARALLELISM = 256
