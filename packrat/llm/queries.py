@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packrat.llm import (byte_bpe, line_labels, main_text, neighbour_quality, repeated_spans, simhash_groups,
-                         source_mix, token_planes, vector_search, warc_captures)
+from packrat.llm import (byte_bpe, common_lines, fill_in_middle, line_labels, main_text, neighbour_quality, repeated_spans,
+                         simhash_groups, source_mix, spelling_variants, token_planes, vector_search, warc_captures)
 from packrat.session import scratch_dir
 from packrat.sources.tables import load_table
 
@@ -96,3 +96,34 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     docs = load_table(spark, folder, "documents").select("doc_id", byte_bpe.encode_ids("text", ranks, SPLIT_PATTERN).alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), byte_bpe.ids_sha256("ids").alias("ids_sha256"),
                        F.sha2(byte_bpe.decode_bytes("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def middles_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, and rebuild its text from the result."""
+    cut = fill_in_middle.fill_in_middle(load_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore_text(F.col("fim.output"), F.col("fim.form"))
+    return cut.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                      F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the lines that at least ten documents share."""
+    cut = common_lines.drop_common_lines(load_table(spark, folder, "documents"), min_docs=10)
+    return cut.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead rare spellings to the frequent words one letter away.
+
+    In about one of 199 pairs of a document and a word, the word loses a letter, so that
+    the result can be held against known misspellings.
+    """
+    found = load_table(spark, folder, "documents").select("doc_id", F.explode(
+        F.regexp_extract_all("text", F.lit("([A-Za-z\u00C0-\u00FF]+)"))).alias("found"))
+    lower = found.select("doc_id", F.translate("found", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("run"))
+    drawn = lower.select("run", F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run").cast("binary")).alias("h"))
+    at = (F.col("h") % F.length("run")).cast("int")
+    cut = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    words = drawn.select(F.when(F.col("h") % 199 == 0, cut).otherwise(F.col("run")).alias("word")).where("length(word) >= 6")
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n >= 5")
+    return spelling_variants.variant_forms(counts).select("word", "form", "root", "n", "n_near", "form_n")
