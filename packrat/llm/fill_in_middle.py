@@ -20,8 +20,9 @@ MARKERS = ("<P>", "<S>", "<M>")
 
 def count_units(text: Column) -> Column:
     """The number of units of a text."""
-    block = f"{UNIT}{{{_BLOCK}}}+"
-    rest = F.regexp_replace(text, rf"\A(?:{block})*+", "")
+    # A block starts where the last one ended; the end of a text is not searched for one from every place.
+    block = rf"\G{UNIT}{{{_BLOCK}}}+"
+    rest = F.regexp_replace(text, rf"\A(?:{UNIT}{{{_BLOCK}}}+)*+", "")
     return (F.regexp_count(text, F.lit(block)).cast("bigint") * _BLOCK + F.regexp_count(rest, F.lit(UNIT))).cast("bigint")
 
 

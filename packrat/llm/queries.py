@@ -119,7 +119,7 @@ def word_variants(spark: SparkSession, folder: str) -> DataFrame:
     the result can be held against known misspellings.
     """
     found = load_table(spark, folder, "documents").select("doc_id", F.explode(
-        F.regexp_extract_all("text", F.lit("([A-Za-z\u00C0-\u00FF]+)"))).alias("found"))
+        F.regexp_extract_all("text", F.lit("([A-Za-z\u00C0-\u00FF]{6,})"))).alias("found"))
     lower = found.select("doc_id", F.translate("found", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("run"))
     drawn = lower.select("run", F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run").cast("binary")).alias("h"))
     at = (F.col("h") % F.length("run")).cast("int")
