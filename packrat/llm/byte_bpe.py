@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from packrat.llm.piece_memo import PieceMemo, byte_characters, once_per_worker
 
 
+# Memory for known words and number of ids decoded at once, in each Python worker.
+_MEMO_BYTES, _DECODED_IDS = 64 << 20, 1 << 16
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -62,7 +66,7 @@ def encode_ids(text: Column | str, rank_file: str, pattern: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         memo = once_per_worker((rank_file, pattern),
-                               lambda: PieceMemo(build_tokenizer(read_ranks(rank_file), pattern)))
+                               lambda: PieceMemo(build_tokenizer(read_ranks(rank_file), pattern), _MEMO_BYTES))
         return _int_lists([memo.encode(t.as_py() or "") for t in texts])
 
     return encode.asNondeterministic()(text)
@@ -82,9 +86,11 @@ def decode_bytes(ids: Column | str, rank_file: str) -> Column:
     def decode(lists: pa.Array) -> pa.Array:
         table, _ = once_per_worker(("tokens", rank_file), lambda: _token_lengths(rank_file))
         token = table.__getitem__
-        flat, at, out = lists.flatten().to_numpy(zero_copy_only=False).tolist(), 0, []
+        flat, at, out = lists.flatten().to_numpy(zero_copy_only=False), 0, []
         for n in lists.value_lengths().fill_null(0).to_pylist():
-            out.append(b"".join(map(token, flat[at:at + n])))
+            # Only so many ids at once become Python integers, each several times as large as in the array.
+            parts = (flat[part:min(part + _DECODED_IDS, at + n)].tolist() for part in range(at, at + n, _DECODED_IDS))
+            out.append(b"".join(b"".join(map(token, part)) for part in parts))
             at += n
         return pa.array(out, pa.binary())
 

@@ -32,6 +32,9 @@ _PLAIN = re.compile("(\\n?)( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!#$%&*,.:;?|]*)")
 # Texts longer than this many characters are cut at piece boundaries and encoded part by part.
 PART_CHARS = 1 << 20
 
+# What a dictionary entry takes beside its characters and ids: two object headers and its slot.
+_ENTRY_BYTES = 180
+
 
 def byte_characters() -> list[str]:
     """The printable character that byte-level vocabularies write for each byte.
@@ -57,20 +60,20 @@ class PieceMemo(dict):
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is a byte-level BPE tokenizer of the tokenizers library. The
-    dictionary maps words to their ids; once it holds ``max_pieces`` it starts
+    dictionary maps words to their ids; once it takes about ``max_bytes`` it starts
     anew, so its size is bounded whatever the corpus holds. A key is a word after
     a space (without that space), a line break and the word after it, or a
     carriage return before any other piece.
     """
 
-    def __init__(self, tokenizer, max_pieces: int = 1_000_000):
+    def __init__(self, tokenizer, max_bytes: int = 200 << 20):
         super().__init__()
         # Strings of special tokens in a text are ordinary text.
         tokenizer.encode_special_tokens = True
         tokenizer.model._resize_cache(0)
         self.tokenizer = tokenizer
         self.tokenize = tokenizer.model.tokenize
-        self.max_pieces = max_pieces
+        self.max_bytes, self.bytes = max_bytes, 0
         self.characters = dict(enumerate(byte_characters()))
         self.marks: dict[str, bytes] = {"": b""}
 
@@ -86,8 +89,9 @@ class PieceMemo(dict):
         return b"".join(parts)
 
     def _encode_part(self, text: str) -> bytes:
-        if len(self) > self.max_pieces:
+        if self.bytes > self.max_bytes:
             self.clear()
+            self.bytes = 0
         # Words parted by single spaces or line breaks need no pattern.
         if text and text.split() == text.replace("\n", " ").split(" "):
             first, *keys = text.replace("\n", " \n").split(" ")
@@ -103,6 +107,7 @@ class PieceMemo(dict):
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         self[key] = ids
+        self.bytes += _ENTRY_BYTES + 4 * len(key) + len(ids)
         return ids
 
     def _word(self, piece: str) -> bytes:

@@ -48,7 +48,7 @@ def test_memo_gives_the_ids_of_the_whole_text():
 
     whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     whole.encode_special_tokens = True
-    memo = PieceMemo(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), max_pieces=50)
+    memo = PieceMemo(Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), max_bytes=10_000)
     draw = random.Random(1)
     parts = ["a", "B", "é", " ", "  ", "\n", "\t", "'s", "1", "½", "中", "😀", "\x1c", "\x85", "\xa0", ".", "!!", "\r", "tion"]
     for text in ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)] + [t or "" for t in texts()]:
