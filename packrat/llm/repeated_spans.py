@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packrat.llm.piece_memo import once_per_worker
@@ -199,8 +199,8 @@ def _split_bundles(contexts: DataFrame, threshold: int, reach: int, width: int)
 def repeated_spans(docs: DataFrame, threshold: int, text_col: str = "text") -> DataFrame:
     """The spans of repeated bytes of each text, as ``row, spans`` (arrays of ``first`` and ``past``, unmerged).
 
-    ``row`` is ``monotonically_increasing_id`` of ``docs``, which must give its
-    rows in the same partitions whenever it is read, as stored tables do.
+    ``row`` is the ``row_key`` of the text's row in ``docs``. Rows that are equal in
+    all columns share one, and their texts repeat each other.
     """
     spark = docs.sparkSession
 
@@ -236,9 +236,17 @@ def repeated_spans(docs: DataFrame, threshold: int, text_col: str = "text") -> D
         bundles = _split_bundles(contexts, threshold, reach, width)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of a row's values, which stays the same however the rows are split when they are read again.
+
+    Columns with maps, which Spark does not hash, are left out.
+    """
+    return F.xxhash64(*(F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def numbered(docs: DataFrame, text_col: str = "text", *columns: str) -> DataFrame:
     """The texts' bytes as ``data`` (null: none) with their ``row``, and further columns."""
-    return docs.select(F.monotonically_increasing_id().alias("row"),
+    return docs.select(row_key(docs).alias("row"),
                        F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("data"), *columns)
 
 
@@ -304,7 +312,7 @@ def remove_repeats(docs: DataFrame, threshold: int = 400, text_col: str = "text"
 
     docs = docs.drop("repeats")
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("others")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), others)
+    rows = docs.select(row_key(docs).alias("row"), F.col(text_col).alias("text"), others)
     data = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
     return (rows.join(repeated_spans(docs, threshold, text_col), "row", "left")
             .withColumn("repeats", cut.asNondeterministic()(data, "spans"))

@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packrat.session import scratch_dir
@@ -49,14 +49,14 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
     bytes, the one with the smallest id is the response; the others are revisits
     of it, without payload. A null payload counts as empty, a null url as none.
     Repeated rows are captures of their own; a null id sorts after all others.
-    ``pages`` is read twice and must give its rows in the same partitions each
-    time, as stored tables do.
+    ``pages`` is read twice; rows are known by a hash of their values, so it may be
+    split in other ways the second time.
     """
     spark = pages.sparkSession
     html = F.coalesce(F.col(html_col), F.lit(""))
     # Line breaks would end a header.
     url = F.regexp_replace(F.regexp_replace(F.col(url_col), "\r", "%0D"), "\n", "%0A")
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("id"), url.alias("url"),
+    rows = pages.select(F.xxhash64(F.col(id_col).cast("bigint"), url, html).alias("row"), F.col(id_col).cast("bigint").alias("id"), url.alias("url"),
                         html.alias("html"), base32_sha1(F.encode(html, "UTF-8")).alias("digest"))
     capture = F.struct(F.col("id").isNull().alias("last"), "id", "row").alias("capture")
     # Which payloads are equal is settled without them, so that they are shuffled once.
@@ -68,10 +68,10 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
              .agg(F.min("capture").alias("first"), F.count("*").alias("n")).where("n > 1")
              .select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(_HOT_PARTS - 1))).alias("part")))
     revisits = (payloads.join(first, ["digest", "part"]).where("first != capture")
-                .select("capture.row", "first"))
+                .select("capture.row", "first").distinct())
 
-    def name(kind: str, capture: str) -> Column:
-        digest = F.md5(F.concat_ws(":", F.lit(kind), F.lit(date), F.col(f"{capture}.id"), F.col(f"{capture}.row")))
+    def name(kind: str, capture: str, copy: Column) -> Column:
+        digest = F.md5(F.concat_ws(":", F.lit(kind), F.lit(date), F.col(f"{capture}.id"), F.col(f"{capture}.row"), copy))
         return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
                         F.lit(">"))
 
@@ -83,24 +83,27 @@ def write_archives(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
                      F.coalesce(F.regexp_extract("url", parts, 1), F.lit("")), F.lit("\r\n\r\n"))
     own, when, target = F.col("response_id"), F.lit(date), ("WARC-Target-URI", F.col("url"))
     records = F.array(
-        _record(F.lit("request"), name("request", "capture"), when, "application/http; msgtype=request", asked,
+        _record(F.lit("request"), name("request", "capture", F.col("copy")), when, "application/http; msgtype=request", asked,
                 target, ("WARC-Concurrent-To", own)),
         _record(F.when(revisit, "revisit").otherwise("response"), own, when, "application/http; msgtype=response",
                 F.when(revisit, http).otherwise(F.concat(http, F.col("html"))), target,
                 ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
                 ("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-                ("WARC-Refers-To", F.when(revisit, name("response", "first")))),
-        _record(F.lit("metadata"), name("metadata", "capture"), when, "application/warc-fields",
+                ("WARC-Refers-To", F.when(revisit, name("response", "first", F.lit(0))))),
+        _record(F.lit("metadata"), name("metadata", "capture", F.col("copy")), when, "application/warc-fields",
                 F.coalesce(F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")), F.lit("")),
                 target, ("WARC-Concurrent-To", own)))
     total = payloads.agg(F.sum("size")).first()[0] or 0
     # With fewer partitions than the session's default the join would shuffle the payloads once more.
     archives = max(total // ARCHIVE_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Row numbers are unique, so archives fill evenly, whatever their payloads have in common.
+    # Rows that are equal in all values lie in one archive, where they are numbered; those after the first revisit it.
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row")) - 1
+    again = (F.col("copy") > 0) & (F.octet_length("html") >= min_revisit_bytes)
     (rows.repartition(archives, "row")
          .join(revisits.repartition(archives, "row").hint("shuffle_hash"), "row", "left")
-         .select("id", "url", "digest", "html", capture, "first")
-         .withColumn("response_id", name("response", "capture"))
+         .select("id", "url", "digest", "html", capture, "first", copy.alias("copy"))
+         .withColumn("first", F.coalesce("first", F.when(again, F.col("capture"))))
+         .withColumn("response_id", name("response", "capture", F.col("copy")))
          .select(F.explode(records).alias("value"))
          .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 

@@ -124,3 +124,39 @@ def test_near_duplicates_go_whatever_their_ids(spark, scratch):
     rows = [(1, one), (1, two), (5, two), (None, three), (None, three), (7, one), (None, one)]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, 1), (two, 1), (three, None)])
+
+
+def test_rows_are_known_again_when_the_table_is_split_in_another_way(spark, scratch, monkeypatch):
+    from packrat.llm import repeated_spans
+
+    passage = "One passage that many texts share, word for word. " * 12
+    rows = [(i, f"{i} " * (20 + i % 7) + (passage if i % 3 == 0 else "") + f" {i}", "u", f"<p>{i % 40}</p>") for i in range(300)]
+    spark.createDataFrame(rows, "page_id bigint, text string, url string, html string").repartition(6).write.parquet(f"{scratch}/t")
+    read_splits = {"spark.sql.files.minPartitionNum": "7", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k, None) for k in read_splits}
+
+    table = spark.read.parquet(f"{scratch}/t")
+    for key, value in read_splits.items():
+        spark.conf.set(key, value)
+    try:
+        cut = repeated_spans.remove_repeats(table.select("page_id", "text"), threshold=400)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert {r.page_id for r in cut.where("repeats.n_removed >= 600").collect()} == set(range(0, 300, 3))
+
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        total = F.sum
+
+        def before_the_second_reading(column):
+            spark.conf.set("spark.sql.files.minPartitionNum", "1")
+            return total(column)
+
+        monkeypatch.setattr(warc_captures.F, "sum", before_the_second_reading)
+        warc_captures.write_archives(table.unionByName(table.where("page_id < 5")), f"{scratch}/warc", "2026-01-01T00:00:00Z")
+        monkeypatch.undo()
+        found = warc_captures.assemble_captures(warc_captures.read_records(spark, f"{scratch}/warc")).collect()
+        assert len(found) == 305 and len({r.response.record_id for r in found}) == 305
+        assert sum(r.response.record_type == "revisit" for r in found) == 265
+        assert all(r.request and r.metadata for r in found)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
