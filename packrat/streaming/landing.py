@@ -26,7 +26,7 @@ from packrat.fs import SessionFs
 from packrat.functions import hidden_reason
 from packrat.plans.pack import pack_frame
 from packrat.session import LISTING_PARALLELISM, listing_parallelism
-from packrat.sources.whole_files import read_whole_files
+from packrat.sources.listing import list_files
 
 BINARY_FILE_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -49,8 +49,7 @@ def _new_empty_files(spark: SparkSession, fs: SessionFs, root: str, index: str,
     mine = f"{index}/batch_id={batch_id}"
     if fs.exists(mine):
         return spark.read.parquet(mine).select("path")
-    empties = (read_whole_files(spark, root, recursive=True)
-               .where(F.col("length") == 0).select("path"))
+    empties = list_files(spark, [root]).where("length = 0").select("path")
     have_index = fs.exists(index) and any(
         s.path.rsplit("/", 1)[1].startswith("batch_id=") for s in fs.list_dir(index))
     if have_index:
