@@ -95,6 +95,21 @@ class SessionFs:
                 return
         self._fs(uri).create(self._path(uri), False).close()
 
+    def write_file(self, uri: str, data: bytes) -> None:
+        """Write one file, and the folders it needs."""
+        out = self._fs(uri).create(self._path(uri), True)
+        try:
+            out.write(data)
+        finally:
+            out.close()
+
+    def read_file(self, uri: str) -> bytes:
+        found = self._fs(uri).open(self._path(uri))
+        try:
+            return bytes(self._spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(found))
+        finally:
+            found.close()
+
     def rename(self, src: str, dst: str) -> None:
         """Move ``src`` to ``dst``; refuses to replace or merge into an existing ``dst``."""
         if self.exists(dst):

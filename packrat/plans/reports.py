@@ -16,6 +16,8 @@ from packrat.operators import events as E
 from packrat.operators import jobs as J
 from packrat.operators import landing as L
 from packrat.plans.archive_jobs import compact_by_folder, merge_archives, write_table_archive
+from packrat.plans import restore
+from packrat.plans.logs import load_logs, log_report
 from packrat.session import scratch_dir
 from packrat.sources.sequencefile import read_archives
 from packrat.sources.tables import load_table
@@ -228,3 +230,14 @@ def event_landed_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return E.delivery_delay_report(_t(spark, folder, "file_events"))
+
+
+def load_packed_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all archived log files into tables of entries and rejected lines, and count both."""
+    return log_report(*load_logs(_t(spark, folder, "archive_records"), scratch_dir(spark, "logs")))
+
+
+def restore_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the landing area that the notifications describe from its archives."""
+    listing = E.replay_file_events(_t(spark, folder, "file_events"))
+    return restore.restore_landing(listing, _t(spark, folder, "archive_records"), scratch_dir(spark, "restored") + "/landing")

@@ -17,22 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packrat.fs import SessionFs, parent_of
+from packrat.session import stored
+from packrat.sources.listing import known_to_arrow, open_filesystem
 
 REPORT_SCHEMA = "folder string, rel_path string, n_bytes bigint, sha256 string"
 
 
-def arrow_uri(uri: str) -> str:
-    """Spark spells local paths ``file:/x``; Arrow wants ``file:///x``."""
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        return "file://" + uri[len("file:"):]
-    return uri
-
-
 def _file_writer(staging: str):
     """Per-partition writer: rows arrive sorted by target, preferred row first."""
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(arrow_uri(staging))
+        filesystem, prefix = open_filesystem(staging)
+        base = staging[len(prefix):]
         made, last = set(), None
         for pdf in batches:
             keep, sizes, digests = [], [], []
@@ -57,6 +52,20 @@ def _file_writer(staging: str):
     return write
 
 
+def _write_through_session(rows: DataFrame, staging: str) -> DataFrame:
+    """Write files with the session's own filesystem, one body at a time, on the driver."""
+    fs = SessionFs(rows.sparkSession)
+    report, last = [], None
+    for row in rows.toLocalIterator():
+        if (row.folder, row.rel_path) != last:
+            last = row.folder, row.rel_path
+            target = f"{staging}/{row.folder}/{row.rel_path}"
+            fs.write_file(target, bytes(row.content))
+            written = fs.read_file(target)
+            report.append((*last, len(written), hashlib.sha256(written).hexdigest()))
+    return rows.sparkSession.createDataFrame(report, REPORT_SCHEMA)
+
+
 def write_files(df: DataFrame, root: str, folder: Column, rel_path: Column,
                 prefer: list[Column] | None = None) -> DataFrame:
     """Write every row's ``content`` to ``<root>/<folder>/<rel_path>``.
@@ -71,12 +80,10 @@ def write_files(df: DataFrame, root: str, folder: Column, rel_path: Column,
     An empty ``rel_path``, or one that climbs out by ``..``, is an error before
     anything is written. Returns ``folder, rel_path, n_bytes, sha256`` of the
     files as read back after writing,
-    materialized in the checkpoint folder.
+    materialized in the checkpoint folder. A filesystem that Arrow cannot open is
+    written through the session on the driver, which is far slower.
     """
-    from packrat.session import checkpoint_root
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    fs = SessionFs(spark)
+    fs = SessionFs(df.sparkSession)
     root = fs.qualify(root)
     prefer = prefer or []
     rows = df.select(folder.alias("folder"), rel_path.alias("rel_path"), F.col("content"),
@@ -95,7 +102,8 @@ def write_files(df: DataFrame, root: str, folder: Column, rel_path: Column,
               .sortWithinPartitions(*order)
               .select("folder", "rel_path", "content"))
     try:
-        report = placed.mapInPandas(_file_writer(staging), REPORT_SCHEMA).checkpoint(eager=True)
+        report = (stored(placed.mapInPandas(_file_writer(staging), REPORT_SCHEMA), "written") if known_to_arrow(root)
+                  else _write_through_session(placed, staging))
         for f in folders:
             fs.mkdirs(parent_of(f"{root}/{f}"))
             fs.rename(f"{staging}/{f}", f"{root}/{f}")
