@@ -101,11 +101,17 @@ def _first_of_each_key(records):
         previous = key
 
 
+def _session_settings(spark) -> dict[str, str]:
+    """Settings of the session that are not Spark's own, such as those of the output format."""
+    return {k: v for k, v in spark.conf.getAll.items() if not k.startswith("spark.")}
+
+
 def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value_col, sort_cols,
                      first_per_key):
     spark = df.sparkSession
     fs = SessionFs(spark)
     written = f"{staging}/parts"
+    conf = _session_settings(spark) | STAGING_WRITE_CONF
     rows = (df.repartitionById(total, F.col(part_col).cast("int"))
             .sortWithinPartitions(*sort_cols)
             .select(key_col, value_col))
@@ -113,7 +119,7 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
     if first_per_key:
         pairs = pairs.mapPartitions(_first_of_each_key, preservesPartitioning=True)
     pairs.saveAsNewAPIHadoopFile(
-        written, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS, conf=STAGING_WRITE_CONF)
+        written, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS, conf=conf)
 
     present = set(fs.list_names(written))
     missing = [i for i in range(total) if part_name(i) not in present]
@@ -122,7 +128,7 @@ def _write_and_place(df, part_col, layouts, uris, total, staging, key_col, value
         # Partitions the optimizer proved empty wrote no file; an empty reducer
         # still writes a header-only output file, so add those.
         spark.sparkContext.parallelize([], len(missing)).saveAsNewAPIHadoopFile(
-            filler, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS, conf=STAGING_WRITE_CONF)
+            filler, SEQUENCEFILE_OUTPUT, keyClass=TEXT_CLASS, valueClass=BYTES_CLASS, conf=conf)
     filler_of = {idx: f"{filler}/{part_name(k)}" for k, idx in enumerate(missing)}
 
     starts, offset = [], 0
