@@ -34,7 +34,9 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_spans.remove_repeats(load_table(spark, folder, "documents"), threshold=400)
     return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed",
                       F.size("repeats.runs").cast("bigint").alias("n_spans"),
-                      F.sha2("repeats.kept", 256).alias("kept_sha256"), F.decode("repeats.kept", "UTF-8").alias("text"))
+                      F.sha2("repeats.kept", 256).alias("kept_sha256"),
+                      # Removal works on bytes and may leave a part of a character.
+                      F.make_valid_utf8(F.col("repeats.kept").cast("string")).alias("text"))
 
 
 def mixed_order(spark: SparkSession, folder: str) -> DataFrame:
