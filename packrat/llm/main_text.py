@@ -41,15 +41,17 @@ CLOSES = {tag: ({"p"}, {"td", "th", "button"}) for tag in BLOCK_TAGS - {"html",
     "li": ({"li", "p"}, {"ul", "ol"}), "dt": ({"dt", "dd", "p"}, {"dl"}), "dd": ({"dt", "dd", "p"}, {"dl"}),
     "tr": ({"tr", "td", "th", "p"}, {"table"}), "td": ({"td", "th", "p"}, {"tr"}), "th": ({"td", "th", "p"}, {"tr"})}
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
-                    re.S)
+# A quote opens an attribute's value only right after the equals sign.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)
+    ((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?)*+)(?:>|\Z)""", re.S | re.X)
 # Start and end tags that end an open svg element; svg has titles, styles and scripts of its own.
 _ENDS_SVG = BLOCK_TAGS - {"title", "style", "script"} | set(
     "b big br code em embed i img ruby s small span strike strong sub sup tt u var".split())
 # A slash before the closing bracket, unless it ends an unquoted value.
 _SELF_CLOSED = re.compile(r"""(?:^|\s|["']|(?:^|[\s"'])[^\s"'=]+)/\Z""")
 _FOREIGN_END = re.compile(r"</foreignobject(?=[\s/>])[^>]*>?", re.I)
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?=[\s=/>]|\Z)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_NAMING = frozenset(("class", "id", "role", "hidden"))
 
 # How an element left the text: by its class, id or role, or by its tag or for being hidden.
 _BY_NAME, _BY_TAG = 1, 2
@@ -67,8 +69,8 @@ def _furniture(tag: str, attributes: str) -> int:
         return _BY_TAG
     if not attributes or tag in ("html", "body"):
         return 0
-    found = _NAMES.findall(attributes)
-    if any(name.lower() == "hidden" for name, _ in found):
+    found = [(name.lower(), value) for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in _NAMING]
+    if any(name == "hidden" for name, _ in found):
         return _BY_TAG
     return _BY_NAME if any(_names_furniture(n) for _, value in found for n in value.strip("\"'").lower().split()) else 0
 
@@ -93,11 +95,13 @@ def _svg_end(source: str, at: int) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "spared", "parts", "number")
+    __slots__ = ("tag", "dropped", "article", "spared", "parts", "number", "nested")
 
     def __init__(self, tag, dropped, article, spared, number):
         self.tag, self.dropped, self.article, self.spared = tag, dropped, article, spared
         self.parts, self.number = [], number
+        # Open elements of the same tag right inside an inline element.
+        self.nested = 0
 
 
 def read_page(source: str | None) -> tuple[list[dict], list[int]]:
@@ -160,6 +164,10 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
                 if stack[depth].tag == tag:
                     if tag not in BLOCK_TAGS and any(e.tag in BLOCK_TAGS for e in stack[depth + 1:]):
                         break
+                    if stack[depth].nested:
+                        stack[depth].nested -= 1
+                        break
+                    flush()
                     close(depth)
                     break
             continue
@@ -190,7 +198,9 @@ def read_page(source: str | None) -> tuple[list[dict], list[int]]:
         article = above.article or (not dropped and not spared and tag in ("article", "main"))
         has_main |= article
         has_article |= tag == "article" and not dropped and not spared
-        if tag in BLOCK_TAGS or dropped != above.dropped:
+        if tag == above.tag and tag not in BLOCK_TAGS:
+            above.nested += 1
+        elif tag in BLOCK_TAGS or dropped != above.dropped:
             if tag not in BLOCK_TAGS:
                 flush()
             count += 1

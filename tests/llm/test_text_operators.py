@@ -255,3 +255,14 @@ def test_main_text_drops_what_recurs_inside_articles(spark):
             for i in range(30) for tag in [("article", "main")[i % 2]]]
     found = main_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert len(found) == 30 and all(r.text == f"text {r.page_id} end {r.page_id}" for r in found)
+
+
+def test_main_text_ends_dropped_inline_elements_where_they_close():
+    assert page_text("<p>one <span class='ad'>buy now</span> two</p>") == "one two"
+    assert page_text("<p>one <span hidden><span>x</span> y</span> two</p><p>three</p>") == "one two three"
+    assert page_text("<p>one<b>two</b></p>") == "onetwo"
+
+
+def test_main_text_reads_quotes_only_as_values():
+    assert page_text("<p title=it's>one</p><p>don't go</p>") == "one don't go"
+    assert page_text("<p title=\"a hidden > gem\">one</p><p title = 'x>y'>two</p>") == "one two"
