@@ -16,7 +16,7 @@ from packrat.operators import events as E
 from packrat.operators import jobs as J
 from packrat.operators import landing as L
 from packrat.plans.archive_jobs import compact_by_folder, merge_archives, write_table_archive
-from packrat.plans import restore
+from packrat.plans import growth, restore
 from packrat.plans.logs import load_logs, log_report
 from packrat.session import scratch_dir
 from packrat.sources.sequencefile import read_archives
@@ -150,6 +150,16 @@ def archive_diff(spark: SparkSession, folder: str) -> DataFrame:
     return A.archive_diff(_t(spark, folder, "landed_files"), _t(spark, folder, "archive_records"))
 
 
+def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of each folder's archives, with the newest archive taken in after all others."""
+    records = _t(spark, folder, "archive_records")
+    newest = records.agg(F.max(F.struct("packed_at", "archive"))["archive"]).first()[0]
+    store = scratch_dir(spark, "summaries")
+    growth.take_in_archives(records.where(F.col("archive") != newest), store)
+    growth.take_in_archives(records, store)
+    return growth.archive_growth(spark, store)
+
+
 def report_diff(spark: SparkSession, folder: str) -> DataFrame:
     return A.report_diff(_t(spark, folder, "landed_files"), _t(spark, folder, "archive_records"))
 

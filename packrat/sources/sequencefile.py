@@ -1,10 +1,10 @@
 """SequenceFile archive reader: archives back into a table of records.
 
-Each output file is read whole by one task (the minimum split size is set to
-the largest long), so the task can number its records in physical order;
+Files are read with the format's own ``SequenceFileInputFormat``, which starts a split
+of a large file at a sync mark. Each task numbers the records of its split in physical
+order; in a file of several splits, the record counts of the earlier ones come on top.
 ``(archive, file_no, pos)`` then identifies every record exactly, repeated
-keys, empty bodies and unsorted files included. Files are read with the format's
-own ``SequenceFileInputFormat``.
+keys, empty bodies and unsorted files included.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from packrat.fs import SessionFs, base_name, glob_escape, parallel
@@ -28,6 +29,10 @@ RECORD_SCHEMA = StructType([
     StructField("content", BinaryType(), False),
 ])
 
+# Files up to about this size are read by one task, larger ones by several.
+SPLIT_BYTES = 268_435_456
+
+
 def _hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
@@ -84,8 +89,12 @@ def read_archives(spark: SparkSession, archives: list[str], require_success: boo
     return read_sequencefiles(spark, files)
 
 
-def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | None]]) -> DataFrame:
-    """Records of explicit output files given as ``(archive, file URI, file_no)``."""
+def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | None]],
+                       split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Records of explicit output files given as ``(archive, file URI, file_no)``.
+
+    Files larger than ``split_bytes`` are read by several tasks, and once more to count the records of each.
+    """
     sc = spark.sparkContext
     if not files:
         return spark.createDataFrame(sc.emptyRDD(), RECORD_SCHEMA)
@@ -96,20 +105,40 @@ def read_sequencefiles(spark: SparkSession, files: list[tuple[str, str, int | No
         SEQUENCEFILE_INPUT, TEXT_CLASS, BYTES_CLASS,
         conf={"mapreduce.input.fileinputformat.inputdir": ",".join(inputs),
               "mapreduce.input.fileinputformat.list-status.num-threads": "1",
-              "mapreduce.input.fileinputformat.split.minsize": str(2 ** 63 - 1)})
-    if rdd.getNumPartitions() != len(files):
-        raise RuntimeError("expected one input split per archive output file")
-    owners = [(archive, file_no) for archive, _, file_no in files]
+              "mapreduce.input.fileinputformat.split.minsize": str(split_bytes),
+              "mapreduce.input.fileinputformat.split.maxsize": str(split_bytes)})
+    if rdd.getNumPartitions() == len(files):
+        owners = [(archive, file_no, 0) for archive, _, file_no in files]
+    else:
+        owners = _split_owners(spark, rdd, files)
 
     def number(index, records):
-        archive, file_no = owners[index]
-        for pos, (key, value) in enumerate(records):
+        archive, file_no, before = owners[index]
+        for pos, (key, value) in enumerate(records, before):
             yield archive, file_no, pos, key, bytes(value)
 
     # Rows come from the format's reader with known types; skip per-row schema checks.
     return spark.createDataFrame(rdd.mapPartitionsWithIndex(number), RECORD_SCHEMA, verifySchema=False)
 
 
+def _split_owners(spark: SparkSession, rdd, files: list[tuple[str, str, int | None]]) -> list[tuple[str, int | None, int]]:
+    """For each split its archive, file number and the count of records before it in its file.
+
+    Splits follow the order of the files, and within a file its bytes. One small row per split reaches the driver.
+    """
+    counted = spark.createDataFrame(
+        rdd.mapPartitionsWithIndex(lambda index, records: [(index, sum(1 for _ in records))]), "split int, n bigint")
+    found = sorted(counted.select("split", "n", F.input_file_block_start().alias("start")).collect())
+    owners, file, before = [], -1, 0
+    for _, n, start in found:
+        if start == 0:
+            file, before = file + 1, 0
+        archive, _, file_no = files[file]
+        owners.append((archive, file_no, before))
+        before += n
+    return owners
+
+
 def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """Read one archive folder (or every archive below ``path``) as ``path, content``.
 
