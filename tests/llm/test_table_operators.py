@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,19 +12,39 @@ from packrat.llm import source_mix, vector_search, warc_captures
 from packrat.llm.components import connected_components
 
 
+def plain_schedule(counts: dict[int, int], slots: int) -> list[tuple[int, int]]:
+    """Source and piece in each slot, by release times and deadlines, one slot at a time."""
+    waiting = [(Fraction((j + 1) * slots, n).__ceil__(), source, j, j * slots // n) for source, n in counts.items() for j in range(n)]
+    placed = []
+    for slot in range(slots):
+        chosen = min(p for p in waiting if p[3] <= slot)
+        assert slot < chosen[0], "a deadline has passed"
+        waiting.remove(chosen)
+        placed.append(chosen[1:3])
+    return placed
+
+
 def test_sources_stay_within_one_block_however_long_the_mix(spark):
     tempered = {f"s{i}": (i + 1) ** 2.3 for i in range(20)}
     for weights in ({"a": 5.0, "b": 3.0, None: 1.0, "c": 0.01}, {"a": 0.50477, "b": 0.49518, "rare": 0.00005}, tempered, {"a": 1.0}):
-        total, length = sum(weights.values()), 60_000
-        pieces = (source_mix.source_steps(spark, weights).withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(length))))
-                  .select("source_no", "piece", source_mix.slot_of(F.col("piece"), F.col("steps")).alias("slot"))
-                  .where(F.col("slot") < length).toPandas().sort_values("slot"))
+        total, length = sum(weights.values()), 200 * source_mix.STRETCH
+        sources = source_mix.source_steps(spark, weights)
+        due = (sources.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(length))))
+               .where(source_mix.shared_slot(F.col("piece"), F.col("steps")) < length))
+        pieces = source_mix.schedule(due.select("source_no", F.col("piece").cast("bigint")), sources).toPandas().sort_values("slot")
         assert (pieces.slot.to_numpy() == np.arange(length)).all()
         for no, weight in enumerate(weights.values()):
             own = pieces.source_no.to_numpy() == no
             assert (pieces.piece.to_numpy()[own] == np.arange(own.sum())).all()
-            # Two pieces are one block.
-            assert np.abs(np.cumsum(own) - weight / total * np.arange(1, length + 1)).max() < 2
+            # Three pieces are one block.
+            assert np.abs(np.cumsum(own) - weight / total * np.arange(1, length + 1)).max() < 3
+        done = Counter()
+        for start in range(0, 5 * source_mix.STRETCH, source_mix.STRETCH):
+            found = pieces[start:start + source_mix.STRETCH]
+            counts = Counter(found.source_no)
+            expected = [(source, done[source] + j) for source, j in plain_schedule(counts, source_mix.STRETCH)]
+            assert list(zip(found.source_no, found.piece)) == expected
+            done += counts
 
 
 def test_more_than_a_thousand_sources_can_be_mixed(spark):
