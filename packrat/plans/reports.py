@@ -16,9 +16,9 @@ from packrat.operators import events as E
 from packrat.operators import jobs as J
 from packrat.operators import landing as L
 from packrat.plans.archive_jobs import compact_by_folder, merge_archives, write_table_archive
-from packrat.plans import growth, restore
+from packrat.plans import body_store, growth, restore, text_index
 from packrat.plans.logs import load_logs, log_report
-from packrat.session import scratch_dir
+from packrat.session import scratch_dir, stored
 from packrat.sources.sequencefile import read_archives
 from packrat.sources.tables import load_table
 
@@ -160,6 +160,23 @@ def archive_growth(spark: SparkSession, folder: str) -> DataFrame:
     return growth.archive_growth(spark, store)
 
 
+def archived_file_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of every archived file as a table, with the newest archive taken in after all others."""
+    records = _t(spark, folder, "archive_records")
+    newest = records.agg(F.max(F.struct("packed_at", "archive"))["archive"]).first()[0]
+    store = scratch_dir(spark, "bodies")
+    body_store.take_in_records(records.where(F.col("archive") != newest), store)
+    body_store.take_in_records(records, store)
+    return stored(body_store.file_history(spark, store), "history")
+
+
+def index_archived_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the words of all archived text files, and read the index back."""
+    index = scratch_dir(spark, "word-index")
+    text_index.write_text_index(_t(spark, folder, "archive_records"), index)
+    return spark.read.parquet(index)
+
+
 def report_diff(spark: SparkSession, folder: str) -> DataFrame:
     return A.report_diff(_t(spark, folder, "landed_files"), _t(spark, folder, "archive_records"))
 
