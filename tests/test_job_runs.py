@@ -44,3 +44,25 @@ def test_each_command_line_has_its_own_settings_and_exit_code(spark, scratch):
 
 def test_runs_wait_for_related_outputs_only():
     assert _rounds(["a", "b", "a", "a/x", None, "c/d", "c", "c/d/e"]) == [0, 0, 1, 2, 0, 0, 1, 2]
+
+
+def test_many_command_lines_take_few_spark_jobs(spark, scratch):
+    for i in range(30):
+        os.makedirs(f"{scratch}/in/d{i}/_hidden")
+        for name in ("a [1].txt", "b.txt", ".c"):
+            with open(f"{scratch}/in/d{i}/{name}", "w") as out:
+                out.write(name * i)
+    lines = [[f"/landing/{{d{i},none}}/[!.]*", f"/archive/x/d{i}"] for i in range(30)]
+    jobs = spark.createDataFrame([(i, datetime(2026, 10, 1), args) for i, args in enumerate(lines)],
+                                 "job_id bigint, submitted_at timestamp, args array<string>")
+    spark.sparkContext.setJobGroup("many command lines", "many command lines")
+    try:
+        codes = [r.exit_code for r in run_pack_jobs(jobs, f"{scratch}/in", f"{scratch}/out").collect()]
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup("many command lines")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert codes == [0] * 30
+    assert len(started) < 15
+    found = read_archives(spark, [f"{scratch}/out/x/d{i}" for i in range(30)]).collect()
+    assert sorted((r.path.removeprefix(f"file:{scratch}/in/"), bytes(r.content).decode()) for r in found) == sorted(
+        (f"d{i}/{name}", name * i) for i in range(30) for name in ("a [1].txt", "b.txt"))
