@@ -245,3 +245,23 @@ def test_pack_per_source_dir_settings(spark, scratch):
         folder = written[name][0][len("file:"):]
         assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["_SUCCESS", "part-r-00000"]
         assert os.path.getsize(folder + "/part-r-00000") == 87
+
+
+def test_written_bodies_are_not_held_a_second_time(tmp_path):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from packrat.sinks.files import _file_writer
+    names = [f"{i // 2:02}" for i in range(60)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["f"] * 60), pa.array(names), pa.array([n.encode() * 500_000 for n in names])],
+                                       ["folder", "rel_path", "content"])
+    tracemalloc.start()
+    try:
+        report = [r for b in _file_writer(f"file:{tmp_path}")(iter([batch, batch.slice(59)])) for r in b.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [(r["rel_path"], r["n_bytes"]) for r in report] == [(f"{i:02}", 1_000_000) for i in range(30)]
+    assert (tmp_path / "f" / "07").read_bytes() == b"07" * 500_000
+    assert peak < 10_000_000
