@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -123,6 +124,26 @@ def test_repeated_spans_equal_brute_force(docs, nothing, threshold):
     assert repeated_spans.remove_repeats(nothing, threshold).count() == 0
 
 
+def test_hashing_long_texts_takes_little_memory():
+    data = np.full(3 << 20, 0xFF, np.uint8)
+    data[400:-400] = np.random.default_rng(2).integers(97, 123, len(data) - 800)
+    tracemalloc.start()
+    found = sum(len(place) for place, *_ in repeated_spans.anchors(data, 400, 100))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > len(data) // 400
+    assert peak < 60 << 20
+
+
+def test_repeated_spans_leave_only_the_spans_behind(spark, docs, monkeypatch):
+    made = []
+    name = repeated_spans.scratch_dir
+    monkeypatch.setattr(repeated_spans, "scratch_dir", lambda *a: made.append(name(*a)) or made[-1])
+    repeated_spans.remove_repeats(docs, 40).count()
+    left = {os.path.basename(path).split("-")[0] for path in made if os.path.exists(path.removeprefix("file:"))}
+    assert len(made) > 4 and left == {"spans"}
+
+
 def test_whole_characters_stay_valid(docs):
     for row in repeated_spans.remove_repeats(docs, 40, whole_characters=True).collect():
         bytes(row.repeats.kept).decode()
