@@ -181,6 +181,33 @@ def test_landing_stream_packs_each_file_once(spark, scratch):
     assert names == ["a", "b", "empty", "empty2"]
 
 
+def test_landing_stream_takes_empty_files_alone_and_bounded_batches(spark, scratch):
+    root, out, ck = scratch + "/landing", scratch + "/archives", scratch + "/ck"
+    os.makedirs(root + "/logs")
+    for i in range(5):
+        with open(f"{root}/logs/f {i}%", "wb") as fh:
+            fh.write(bytes([i]))
+    run_landing_pack_stream(spark, root, out, ck, max_files_per_trigger=2)
+    with open(f"{root}/logs/empty", "wb"):
+        pass
+    run_landing_pack_stream(spark, root, out, ck, max_files_per_trigger=2)
+    recs = read_archives(spark, find_archives(spark, out))
+    assert sorted(r["count"] for r in recs.groupBy("archive").count().collect()) == [1, 1, 2, 2]
+    assert {r.path.rsplit("/", 1)[1]: bytes(r.content) for r in recs.collect()} == {
+        "empty": b"", **{f"f {i}%": bytes([i]) for i in range(5)}}
+
+
+def test_landing_stream_where_only_spark_reads(spark, scratch, monkeypatch):
+    monkeypatch.setattr("packrat.streaming.landing.known_to_arrow", lambda uri: False)
+    os.makedirs(scratch + "/landing/logs")
+    for name, body in [("a [1]", b"a"), ("empty", b"")]:
+        with open(f"{scratch}/landing/logs/{name}", "wb") as fh:
+            fh.write(body)
+    run_landing_pack_stream(spark, scratch + "/landing", scratch + "/out", scratch + "/ck")
+    found = read_archives(spark, find_archives(spark, scratch + "/out")).collect()
+    assert {r.path.rsplit("/", 1)[1]: bytes(r.content) for r in found} == {"a [1]": b"a", "empty": b""}
+
+
 def test_landing_relative(spark):
     df = spark.createDataFrame([("hdfs://h:1/landing/f/a/b",), ("file:/x/landing/g/c",)], "p string")
     assert [r[0] for r in df.select(landing_relative("p")).collect()] == ["f/a/b", "g/c"]
