@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
+import os
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from packrat.operators.ordering import with_running_total
 from packrat.plans import growth, reports
 from packrat.plans.pack import pack_frame
+from packrat.sinks.sequencefile import _with_mark
 from packrat.sources.sequencefile import archive_files, read_archives, read_sequencefiles
 from packrat.sources.tables import load_table
 from tests.oracle import duck
@@ -79,3 +84,29 @@ def test_archives_taken_in_one_by_one_or_again_change_nothing(spark, odd_dir, sc
     assert growth.take_in_archives(records, f"{scratch}/each") == []
     assert sorted(growth.archive_growth(spark, f"{scratch}/each").select(exact).collect()) == expected
     records.unpersist()
+
+
+def test_a_single_output_file_is_written_by_several_tasks(spark, scratch):
+    # Random bodies made up for this test: 300 of them, 9 MB, with one empty and one key beyond ASCII.
+    rng = random.Random(5)
+    bodies = {f"k{i:04d}": rng.randbytes(rng.randrange(60_000)) for i in range(300)} | {"k0100": b"", "k\u00e9": b"x"}
+    rows = list(bodies.items())
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "path string, content binary").repartition(5)
+    out = pack_frame(df, f"file:{scratch}/pieces", num_parts=1, piece_bytes=1_000_000)
+    (file,) = archive_files(spark, out)
+    assert sorted(os.listdir(out.removeprefix("file:"))) == ["_SUCCESS", "part-r-00000"]
+    for split_bytes in (1 << 30, 700_000):
+        records = sorted(read_sequencefiles(spark, [file], split_bytes=split_bytes).collect(), key=lambda r: r.pos)
+        assert [r.pos for r in records] == list(range(len(bodies)))
+        assert [(r.path, bytes(r.content)) for r in records] == sorted(bodies.items())
+    with pytest.raises(Exception, match="column 'path' is null"):
+        pack_frame(df.union(spark.createDataFrame([(None, b"x")], df.schema)), f"file:{scratch}/null", num_parts=1,
+                   piece_bytes=1_000_000)
+
+
+def test_sync_marks_are_replaced_across_reads():
+    own, common = b"0123456789abcdef", b"ABCDEFGHIJKLMNOP"
+    data = b"x" * 5 + own + b"yy" + own + b"0123" + own + b"z"
+    for chunk in range(1, 40):
+        assert b"".join(_with_mark(io.BytesIO(data), own, common, chunk)) == data.replace(own, common)
