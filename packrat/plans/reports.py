@@ -188,7 +188,7 @@ def _digests(records: DataFrame) -> DataFrame:
 def write_sequencefile(spark: SparkSession, folder: str) -> DataFrame:
     """Write the distinct visible landed (path, body) pairs as an archive; read it back."""
     landed = _t(spark, folder, "landed_files")
-    pairs = landed.where(is_visible("path")).select("path", "content")
+    pairs = landed.where(is_visible("path")).select("path", "content", "length")
     out = write_table_archive(pairs, scratch_dir(spark, "archive") + "/pairs", copies_share_keys=True)
     return _digests(read_archives(spark, [out])).select("path", "n_bytes", "sha256")
 
